@@ -22,12 +22,13 @@ SALES_COLUMNS = ("sale_id", "device_id", "date_id", "product_id", "user_id", "or
 EVENT_COLUMNS = ("event_id", "sale_id", "device_id", "date_id", "page_id", "product_id", "user_id", "event_type", "quantity")
 
 
-def sales_lines(items: DataFrame, dims: dict[str, DataFrame], *, null_safe_devices: bool = False) -> DataFrame:
+def sales_lines(items: DataFrame, dims: dict[str, DataFrame], *, null_safe_devices: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines (without ``sale_id``): one per item of a purchase that carries an order id.
 
     Quantity is rounded half away from zero; amount is the item revenue, else the unit
     price (not price times quantity); every line is successful with no discount.
     Device, user and current product version are looked up; misses give NULL.
+    ``keep`` names item-row columns carried through to the output.
     """
     rows = items.filter((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
     rows = lookup_device(rows, dims["dim_device"], null_safe=null_safe_devices)
@@ -43,6 +44,7 @@ def sales_lines(items: DataFrame, dims: dict[str, DataFrame], *, null_safe_devic
         F.coalesce(F.col("item_revenue"), F.col("price")).cast("decimal(18,6)").alias("amount"),
         F.lit(True).alias("is_successful"),
         F.lit(0).cast("decimal(18,6)").alias("discount"),
+        *keep,
     )
 
 

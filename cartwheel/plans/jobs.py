@@ -16,8 +16,15 @@ from cartwheel.operators import flatten as FL
 from cartwheel.operators import quality as Q
 from cartwheel.operators import reports as R
 from cartwheel.operators import staging as ST
+from cartwheel.operators import approx as AP
+from cartwheel.operators import dimensions as D
+from cartwheel.plans import incremental as INC
+from cartwheel.plans import views as VIEWS
 from cartwheel.plans.warehouse import warehouse_for
+from cartwheel.sources import events as SRC
+from cartwheel.sources import storage as SRC_STORE
 from cartwheel.sources.events import read_table
+from cartwheel.sources.storage import materialize, new_table_path, stage_table
 
 
 def _wh(spark: SparkSession, data_dir: str):
@@ -234,3 +241,120 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.event_key_conflicts(read_table(spark, data_dir, "shop_events"))
+
+
+# ------------------------------------------------------------- merges and incremental loads
+
+
+def export_daily_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every raw event into one stored shard per event_date and reports each shard's rows and users."""
+    raw = read_table(spark, data_dir, "shop_events")
+    return SRC.export_daily_shards(raw, new_table_path(spark, "daily_shards"))
+
+
+def merge_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored users of an earlier load plus users first seen in the raw events, as a new table."""
+    stored = read_table(spark, data_dir, "prior_users")
+    staged = ST.stage_events(FL.flatten_events(read_table(spark, data_dir, "shop_events")))
+    return stage_table(INC.merge_new_users(stored, staged), "dim_user_merged")
+
+
+def merge_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored categories plus category names first seen in the flat events, as a new table."""
+    stored = read_table(spark, data_dir, "prior_categories")
+    items = ST.explode_items(ST.stage_events(read_table(spark, data_dir, "shop_events_flat")))
+    return stage_table(INC.merge_new_categories(stored, items), "dim_category_merged")
+
+
+def upsert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages merged with the pages built from the flat events, as a new table."""
+    stored = read_table(spark, data_dir, "prior_pages")
+    staged = ST.stage_events(read_table(spark, data_dir, "shop_events_flat"))
+    return stage_table(INC.upsert_pages(stored, staged), "dim_page_merged")
+
+
+MAX_DAYS = 100_000
+
+
+def event_dates(flat: DataFrame) -> list[str]:
+    """Distinct event_date values, sorted; a calendar-bounded list brought to the driver."""
+    rows = flat.select("event_date").distinct().limit(MAX_DAYS + 1).collect()
+    if len(rows) > MAX_DAYS:
+        raise ValueError("too many distinct event dates")
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product history of the earlier half of the days, extended with the later half."""
+    flat = read_table(spark, data_dir, "shop_events_flat")
+    dates = event_dates(flat)
+    cutoff = dates[len(dates) // 2] if dates else ""
+    items = ST.explode_items(ST.stage_events(flat))
+    before = items.filter(F.col("event_date") <= F.lit(cutoff))
+    after = items.filter(F.col("event_date") > F.lit(cutoff))
+    history = stage_table(
+        D.with_surrogate_key(INC.product_history(before), "product_id").select(*INC.VERSION_COLUMNS), "dim_product_history"
+    )
+    return stage_table(INC.merge_product_versions(history, after), "dim_product_merged")
+
+
+def incremental_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales loaded in batches of whole days (later days first, one day re-delivered); the final stored fact."""
+    flat = read_table(spark, data_dir, "shop_events_flat")
+    dates = event_dates(flat)
+    loader = INC.IncrementalSales(spark)
+    if not dates:
+        return _empty_sales(spark)
+    half = len(dates) // 2
+    batches = [dates[half:], dates[:half], dates[half:half + 1]]
+    for batch in batches:
+        if batch:
+            loader.load(flat.filter(F.col("event_date").isin(batch)))
+    return loader.fact()
+
+
+def _empty_sales(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [],
+        "sale_id long, device_id long, date_id int, product_id long, user_id long, order_id string, "
+        "quantity long, amount decimal(18,6), is_successful boolean, discount decimal(18,6)",
+    )
+
+
+# ------------------------------------------------------------- snapshot, approximations, views
+
+
+def conversion_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return materialize(R.conversion_by_country_month(wh), f"{wh.location}/snapshots/conversion_by_country_month")
+
+
+def conversion_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country conversion repeated per month, stored once as a snapshot and read back."""
+    return conversion_snapshot(spark, data_dir)
+
+
+def conversion_at_most(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the stored country-month snapshot with conversion at most 30 percent."""
+    return R.conversion_at_most(conversion_snapshot(spark, data_dir), 30)
+
+
+def approx_conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_conversion_by_country(_wh(spark, data_dir))
+
+
+def approx_weekly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_weekly_visitors(read_table(spark, data_dir, "shop_events"))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers staging, warehouse and week relations for SQL and reports each one's rows."""
+    wh = _wh(spark, data_dir)
+    names = SRC_STORE.register_views(VIEWS.warehouse_views(wh))
+    return VIEWS.view_counts(spark, names)
+
+
+def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattens the raw events, builds the warehouse from the flat events, registers its views
+    and produces all twenty-two reports; returns one row per report with its row count."""
+    return VIEWS.run_all_reports(spark, data_dir)
