@@ -49,7 +49,7 @@ def float_text(c: Column) -> Column:
         .when(F.isnan(c), F.lit("nan"))
         .when(c == F.lit(float("inf")), F.lit("inf"))
         .when(c == F.lit(float("-inf")), F.lit("-inf"))
-        .when(c == 0, F.when(F.signum(F.lit(1.0) / c) < 0, F.lit("-0.0")).otherwise(F.lit("0.0")))
+        .when(c == 0, F.when(c.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
         .when((a >= 1e-4) & (a < 1e16), plain)
         .otherwise(sci)
     )

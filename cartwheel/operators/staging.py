@@ -88,7 +88,9 @@ def parse_items(items_text: Column) -> Column:
         ),
     )
     empty = F.array().cast(T.ArrayType(ITEM_TYPE))
-    return F.when(trimmed.startswith("["), F.coalesce(typed, empty)).otherwise(empty)
+    # the parser stops after the first complete value, so trailing text is checked here
+    whole = trimmed.startswith("[") & items_text.rlike(r"\]\s*$")
+    return F.when(whole, F.coalesce(typed, empty)).otherwise(empty)
 
 
 def stage_events(flat: DataFrame) -> DataFrame:
