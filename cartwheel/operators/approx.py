@@ -14,7 +14,7 @@ from cartwheel.functions.calendar import event_day, report_week, report_year
 from cartwheel.plans.warehouse import Warehouse
 
 
-def approx_conversion_by_country(wh: Warehouse, rsd: float = 0.005) -> DataFrame:
+def approx_conversion_by_country(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Estimated visitors (users with a country), buyers and conversion per country."""
     users = wh.dim_user.filter(F.col("country").isNotNull()).select("user_id", "country")
     visitors = users.groupBy("country").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors"))
@@ -30,7 +30,7 @@ def approx_conversion_by_country(wh: Warehouse, rsd: float = 0.005) -> DataFrame
     )
 
 
-def approx_weekly_visitors(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_weekly_visitors(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct browsers and exact event rows per report week, over all raw events."""
     day = event_day(F.col("event_date"))
     rows = raw.select(day.alias("d"), "user_pseudo_id").filter(F.col("d").isNotNull())
