@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import event_day
+from cartwheel.functions.keys import key_hash
 from cartwheel.functions.text import canonical_url
 from cartwheel.operators.history import scd2_versions
 
@@ -36,6 +37,38 @@ def with_surrogate_key(df: DataFrame, name: str, offset: Column | int = 0) -> Da
     return df.select((F.monotonically_increasing_id() + off).alias(name), *df.columns)
 
 
+# Most clashing ids a dimension may re-key; the re-keyed rows are broadcast to fact loads.
+MAX_REKEYED = 100_000
+
+
+def hash_ids(dim: DataFrame, keys: Sequence[str], id_name: str, hasher=key_hash) -> tuple[DataFrame, DataFrame | None]:
+    """Attach ids derived from the natural key (first column); re-key the rare clashes.
+
+    Returns the dimension and, when some keys clashed, a small table of those keys with
+    their replacement ids (NULL when none clashed). Clashes are found with one
+    aggregation over the ids; clashing rows take salted hashes until every id is
+    unique. Fact loads that derive ids from natural keys consult the table.
+    """
+    key_cols = [F.col(k) for k in keys]
+    with_ids = dim.select(hasher(*key_cols).alias(id_name), *dim.columns)
+    clashing = with_ids.groupBy(id_name).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(id_name)
+    n_clashing = clashing.count()
+    if n_clashing == 0:
+        return with_ids, None
+    if n_clashing > MAX_REKEYED:
+        raise ValueError(f"{n_clashing} clashing ids in {id_name}; use a wider key")
+    bad = with_ids.join(F.broadcast(clashing), id_name, "left_semi").drop(id_name)
+    good = with_ids.join(F.broadcast(clashing), id_name, "left_anti")
+    for salt in range(1, 16):
+        rekeyed = bad.select(hasher(*key_cols, salt=salt).alias(id_name), *dim.columns)
+        inner = rekeyed.groupBy(id_name).count().filter("count > 1").count()
+        taken = good.join(F.broadcast(rekeyed.select(id_name)), id_name, "left_semi").count()
+        if inner == 0 and taken == 0:
+            remap = rekeyed.select(*keys, id_name)
+            return good.unionByName(rekeyed), remap
+    raise ValueError(f"could not re-key clashing ids of {id_name}")
+
+
 def normalize_devices(device: Column, platform: Column) -> dict[str, Column]:
     """The eight device attributes of a staged device record.
 

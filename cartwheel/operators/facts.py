@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import (
+    IdResolver,
     join_current_version,
     join_version_at,
     link_exact_sale,
     link_next_purchase,
-    lookup_device,
-    lookup_page,
-    lookup_user,
     purchase_candidates,
     sale_skus,
     with_date_id,
@@ -22,7 +20,14 @@ SALES_COLUMNS = ("sale_id", "device_id", "date_id", "product_id", "user_id", "or
 EVENT_COLUMNS = ("event_id", "sale_id", "device_id", "date_id", "page_id", "product_id", "user_id", "event_type", "quantity")
 
 
-def sales_lines(items: DataFrame, dims: dict[str, DataFrame], *, null_safe_devices: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def sales_lines(
+    items: DataFrame,
+    dims: dict[str, DataFrame],
+    *,
+    null_safe_devices: bool = False,
+    keep: tuple[str, ...] = (),
+    resolver: IdResolver | None = None,
+) -> DataFrame:
     """Sales lines (without ``sale_id``): one per item of a purchase that carries an order id.
 
     Quantity is rounded half away from zero; amount is the item revenue, else the unit
@@ -30,9 +35,10 @@ def sales_lines(items: DataFrame, dims: dict[str, DataFrame], *, null_safe_devic
     Device, user and current product version are looked up; misses give NULL.
     ``keep`` names item-row columns carried through to the output.
     """
+    ids = resolver or IdResolver(dims)
     rows = items.filter((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
-    rows = lookup_device(rows, dims["dim_device"], null_safe=null_safe_devices)
-    rows = lookup_user(with_date_id(rows), dims["dim_user"])
+    rows = ids.device(rows, null_safe=null_safe_devices)
+    rows = ids.user(with_date_id(rows))
     rows = join_current_version(rows, dims["dim_product"])
     return rows.select(
         "device_id",
@@ -48,7 +54,7 @@ def sales_lines(items: DataFrame, dims: dict[str, DataFrame], *, null_safe_devic
     )
 
 
-def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
+def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame, resolver: IdResolver | None = None) -> DataFrame:
     """Event-fact rows (without ``event_id``): one per item row, or one per exactly matching sales line.
 
     The sale is the line with the row's (order id, SKU) when there is one, else the
@@ -62,9 +68,8 @@ def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame) -
     linked = link_next_purchase(probes, purchase_candidates(items, lines))
     rows = link_exact_sale(linked, lines)
     rows = rows.withColumn("sale_id", F.coalesce("exact_sale_id", "link_sale_id"))
-    rows = lookup_device(rows, dims["dim_device"])
-    rows = lookup_user(with_date_id(rows), dims["dim_user"])
-    rows = lookup_page(rows, dims["dim_page"])
+    ids = resolver or IdResolver(dims)
+    rows = ids.page(ids.user(with_date_id(ids.device(rows))))
     rows = join_version_at(rows, dims["dim_product"])
     return rows.select(
         "sale_id",

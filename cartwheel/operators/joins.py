@@ -1,19 +1,23 @@
 """Lookups from item rows to the stored dimensions, and the links from events to sales.
 
-All lookups are left joins, so a miss gives NULL and never drops a row. Small
-dimensions (device, category, product) are broadcast by adaptive execution once their
-stored size is known; user and page lookups stay shuffle joins, whose skewed
-partitions adaptive execution splits.
+All lookups keep every row: a miss gives NULL. User, device and page ids are derived
+from the rows' own natural keys when the dimensions are keyed by hash, so the largest
+fact is not shuffled to find them. Product versions are found by joining the product
+dimension, which adaptive execution broadcasts once its stored size is known. Join keys
+that are NULL on many rows (most item rows carry no order id) are spread so they never
+gather in one task.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import date_id
+from cartwheel.functions.keys import key_hash, spread_null
 from cartwheel.functions.text import canonical_url
 from cartwheel.operators.dimensions import DEVICE_ATTRS, device_columns
 from cartwheel.operators.history import DAY_MICROS, floor_div
@@ -21,6 +25,53 @@ from cartwheel.operators.history import DAY_MICROS, floor_div
 WEEK_MICROS = 7 * DAY_MICROS
 
 
+@dataclass
+class IdResolver:
+    """Attaches user, device and page ids to item rows.
+
+    With ``remaps`` (dimensions keyed by :func:`cartwheel.functions.keys.key_hash`)
+    ids are computed from the rows' own natural keys, so no join is needed; the rare
+    re-keyed clashes come from small broadcast tables. Without ``remaps`` ids are
+    looked up by joining the stored dimensions.
+    """
+
+    dims: dict[str, DataFrame]
+    remaps: dict[str, DataFrame | None] | None = None
+
+    def user(self, rows: DataFrame) -> DataFrame:
+        if self.remaps is None:
+            return lookup_user(rows, self.dims["dim_user"])
+        key = F.col("user_pseudo_id")
+        return _derive(rows, "user_id", [key], self.remaps.get("dim_user"), key.isNotNull())
+
+    def device(self, rows: DataFrame, *, null_safe: bool = False) -> DataFrame:
+        if self.remaps is None:
+            return lookup_device(rows, self.dims["dim_device"], null_safe=null_safe)
+        keys = device_columns(rows)
+        valid = F.lit(True) if null_safe else reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
+        return _derive(rows, "device_id", keys, self.remaps.get("dim_device"), valid)
+
+    def page(self, rows: DataFrame) -> DataFrame:
+        if self.remaps is None:
+            return lookup_page(rows, self.dims["dim_page"])
+        url = canonical_url(F.col("page_location"))
+        return _derive(rows, "page_id", [url], self.remaps.get("dim_page"), F.col("page_location").isNotNull())
+
+
+def _derive(rows: DataFrame, name: str, keys: list[Column], remap: DataFrame | None, valid: Column) -> DataFrame:
+    """Id from the natural key; rows whose key was re-keyed take the id from ``remap``."""
+    h = key_hash(*keys)
+    if remap is None:
+        return rows.withColumn(name, F.when(valid, h))
+    kcols = [f"_rk{i}" for i in range(len(keys))]
+    keyed = rows.select("*", *[k.alias(c) for k, c in zip(keys, kcols)])
+    r = remap.toDF(*[f"_mk{i}" for i in range(len(keys))], "_remapped")
+    cond = reduce(lambda a, b: a & b, [keyed[c].eqNullSafe(r[f"_mk{i}"]) for i, c in enumerate(kcols)])
+    joined = keyed.join(F.broadcast(r), cond, "left")  # remap size is bounded when the dimension is built
+    out = joined.withColumn(name, F.when(valid, F.coalesce(F.col("_remapped"), h)))
+    return out.drop(*kcols, *[f"_mk{i}" for i in range(len(keys))], "_remapped")
+
+
 def lookup_device(rows: DataFrame, devices: DataFrame, *, null_safe: bool = False) -> DataFrame:
     """Attach ``device_id`` by the eight normalized device attributes.
 
@@ -40,13 +91,14 @@ def lookup_device(rows: DataFrame, devices: DataFrame, *, null_safe: bool = Fals
 def lookup_user(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Attach ``user_id`` by ``user_key = user_pseudo_id`` (exact text)."""
     u = users.select(F.col("user_key").alias("_user_key"), "user_id")
-    return rows.join(u, rows["user_pseudo_id"] == u["_user_key"], "left").drop("_user_key")
+    keyed = rows.withColumn("_user_join", spread_null(F.col("user_pseudo_id"), F.col("event_timestamp")))
+    return keyed.join(u, keyed["_user_join"] == u["_user_key"], "left").drop("_user_key", "_user_join")
 
 
 def lookup_page(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Attach ``page_id`` by canonical page URL."""
     p = pages.select(F.col("url").alias("_url"), "page_id")
-    keyed = rows.withColumn("_row_url", canonical_url(F.col("page_location")))
+    keyed = rows.withColumn("_row_url", spread_null(canonical_url(F.col("page_location")), F.col("event_timestamp")))
     return keyed.join(p, keyed["_row_url"] == p["_url"], "left").drop("_row_url", "_url")
 
 
@@ -89,8 +141,10 @@ def link_exact_sale(rows: DataFrame, lines: DataFrame) -> DataFrame:
     match. ``lines`` is :func:`sale_skus`.
     """
     m = lines.select(F.col("order_id").alias("_order"), F.col("sku").alias("_sku"), F.col("sale_id").alias("exact_sale_id"))
-    cond = (rows["transaction_id"] == m["_order"]) & (rows["item_id"] == m["_sku"])
-    return rows.join(m, cond, "left").drop("_order", "_sku")
+    # most item rows carry no order id; spreading them keeps them out of a single task
+    keyed = rows.withColumn("_order_join", spread_null(F.col("transaction_id"), F.col("event_timestamp"), F.col("item_id")))
+    cond = (keyed["_order_join"] == m["_order"]) & (keyed["item_id"] == m["_sku"])
+    return keyed.join(m, cond, "left").drop("_order", "_sku", "_order_join")
 
 
 def purchase_candidates(items: DataFrame, lines: DataFrame) -> DataFrame:

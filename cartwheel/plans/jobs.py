@@ -192,7 +192,7 @@ def revenue_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_device_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per device type with device lookups where NULL attributes match NULL."""
     wh = _wh(spark, data_dir)
-    lines = FX.sales_lines(wh.stg_items, wh.dims(), null_safe_devices=True)
+    lines = FX.sales_lines(wh.stg_items, wh.dims(), null_safe_devices=True, resolver=wh.ids())
     return R.revenue_by_device_from(lines, wh.dim_device)
 
 

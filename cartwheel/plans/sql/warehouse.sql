@@ -1,6 +1,6 @@
 -- Star schema rebuilt in plain SQL from shop_events_flat: staged events, item rows,
--- the six dimensions and both facts. Surrogate ids are row numbers here; reports
--- built on top only publish id-free columns.
+-- the six dimensions and both facts. Dimension ids are the same MD5-derived keys the
+-- Spark build uses; sale and event ids are row numbers here.
 stg_events AS (
     SELECT
         event_date,
@@ -98,7 +98,7 @@ user_first AS (
 ),
 dim_user AS (
     SELECT
-        row_number() OVER (ORDER BY user_pseudo_id) AS user_id,
+        {{key:user_pseudo_id}} AS user_id,
         user_pseudo_id AS user_key,
         'anon' AS user_type,
         g_city AS city,
@@ -110,7 +110,7 @@ dim_user AS (
 ),
 dim_device AS (
     SELECT
-        row_number() OVER () AS device_id,
+        {{key:n_device_type|n_os|n_browser|n_platform|n_browser_major|n_brand|n_model|n_language}} AS device_id,
         n_device_type AS device_type, n_os AS os, n_browser AS browser, n_platform AS platform,
         n_browser_major AS browser_major, n_brand AS brand, n_model AS model, n_language AS language
     FROM (
@@ -119,7 +119,7 @@ dim_device AS (
     )
 ),
 dim_category AS (
-    SELECT row_number() OVER (ORDER BY name) AS category_id, name
+    SELECT {{key:name}} AS category_id, name
     FROM (SELECT DISTINCT item_category AS name FROM stg_items WHERE item_category IS NOT NULL AND item_category <> '')
 ),
 price_points AS (
@@ -149,7 +149,7 @@ price_versions AS (
 ),
 dim_product AS (
     SELECT
-        row_number() OVER (ORDER BY v.sku NULLS FIRST, v.ts) AS product_id,
+        {{key:v.sku|v.ts}} AS product_id,
         c.category_id,
         v.name,
         v.price,
@@ -169,7 +169,7 @@ page_titles AS (
     GROUP BY 1, 2
 ),
 dim_page AS (
-    SELECT row_number() OVER (ORDER BY u.url) AS page_id, t.title, u.url
+    SELECT {{key:u.url}} AS page_id, t.title, u.url
     FROM (SELECT DISTINCT canon_url AS url FROM stg_norm_dated WHERE page_location IS NOT NULL) u
     LEFT JOIN (
         SELECT url, title FROM (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import dimensions as D
 from cartwheel.operators.facts import EVENT_COLUMNS, SALES_COLUMNS, event_rows, sales_lines
+from cartwheel.operators.joins import IdResolver
 from cartwheel.operators.staging import explode_items, stage_events
 from cartwheel.sources.events import read_table
 from cartwheel.sources.storage import new_table_path, replace_table
@@ -51,6 +52,10 @@ class Warehouse:
     def dims(self) -> dict[str, DataFrame]:
         return {n: getattr(self, n) for n in ("dim_date", "dim_user", "dim_device", "dim_category", "dim_product", "dim_page")}
 
+    def ids(self) -> IdResolver:
+        """Resolver that derives fact ids the way this build keyed its dimensions."""
+        return IdResolver(self.dims(), self.extras.get("remaps", {}))
+
 
 def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
     """Build and store all eight tables from flat events; returns them read back from storage."""
@@ -61,22 +66,30 @@ def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
         return replace_table(df, f"{location}/{name}")
 
     stg_events = store(stage_events(flat), "stg_events")
+    remaps: dict[str, DataFrame | None] = {}
+
+    def store_dim(dim: DataFrame, name: str, keys: list[str], id_name: str) -> DataFrame:
+        keyed, remap = D.hash_ids(dim, keys, id_name)
+        remaps[name] = None if remap is None else store(remap, f"remap_{name}")
+        return store(keyed, name)
+
     # Independent tables are written concurrently; each write is its own Spark job.
     with ThreadPoolExecutor(max_workers=5) as pool:
         jobs = {
             "stg_items": pool.submit(store, explode_items(stg_events), "stg_items"),
             "dim_date": pool.submit(store, D.dim_date(stg_events), "dim_date"),
-            "dim_user": pool.submit(store, D.with_surrogate_key(D.dim_user(stg_events), "user_id"), "dim_user"),
-            "dim_device": pool.submit(store, D.with_surrogate_key(D.dim_device(stg_events), "device_id"), "dim_device"),
-            "dim_page": pool.submit(store, D.with_surrogate_key(D.dim_page(stg_events), "page_id"), "dim_page"),
+            "dim_user": pool.submit(store_dim, D.dim_user(stg_events), "dim_user", ["user_key"], "user_id"),
+            "dim_device": pool.submit(store_dim, D.dim_device(stg_events), "dim_device", list(D.DEVICE_ATTRS), "device_id"),
+            "dim_page": pool.submit(store_dim, D.dim_page(stg_events), "dim_page", ["url"], "page_id"),
         }
         done = {k: f.result() for k, f in jobs.items()}
     stg_items, dim_date = done["stg_items"], done["dim_date"]
     dim_user, dim_device, dim_page = done["dim_user"], done["dim_device"], done["dim_page"]
     week_calendar = store(D.week_calendar(dim_date), "week_calendar")
-    dim_category = store(D.with_surrogate_key(D.dim_category(stg_items), "category_id"), "dim_category")
+    dim_category = store_dim(D.dim_category(stg_items), "dim_category", ["name"], "category_id")
     versions = D.attach_category(D.product_versions(D.product_points(stg_items)), dim_category)
-    dim_product = store(D.with_surrogate_key(versions, "product_id").select(*D.PRODUCT_COLUMNS), "dim_product")
+    versions = versions.withColumn("_from_us", F.unix_micros("valid_from"))
+    dim_product = store_dim(versions, "dim_product", ["sku", "_from_us"], "product_id").select(*D.PRODUCT_COLUMNS)
 
     dims = {
         "dim_date": dim_date,
@@ -86,9 +99,11 @@ def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
         "dim_product": dim_product,
         "dim_page": dim_page,
     }
-    fact_sales = store(D.with_surrogate_key(sales_lines(stg_items, dims), "sale_id").select(*SALES_COLUMNS), "fact_sales")
+    ids = IdResolver(dims, remaps)
+    lines = sales_lines(stg_items, dims, resolver=ids)
+    fact_sales = store(D.with_surrogate_key(lines, "sale_id").select(*SALES_COLUMNS), "fact_sales")
     fact_events = store(
-        D.with_surrogate_key(event_rows(stg_items, dims, fact_sales), "event_id").select(*EVENT_COLUMNS),
+        D.with_surrogate_key(event_rows(stg_items, dims, fact_sales, resolver=ids), "event_id").select(*EVENT_COLUMNS),
         "fact_events",
     )
     return Warehouse(
@@ -105,6 +120,7 @@ def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
         dim_page=dim_page,
         fact_sales=fact_sales,
         fact_events=fact_events,
+        extras={"remaps": remaps},
     )
 
 
