@@ -201,24 +201,73 @@ def ticket_by_source(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- bought together
 
 
-def bought_together(wh: Warehouse, n: int = 20) -> DataFrame:
-    """Product-name pairs bought together in the most orders (distinct orders per pair)."""
-    lines = (
+def _order_products(wh: Warehouse) -> DataFrame:
+    """Distinct (order, product version, name) of sales lines with a product."""
+    return (
         wh.fact_sales.filter(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .distinct()
         .join(wh.dim_product.select("product_id", "name"), "product_id")
     )
-    a = lines.select(F.col("order_id"), F.col("product_id").alias("pa"), F.col("name").alias("na"))
+
+
+def _name_pairs(lines: DataFrame) -> DataFrame:
+    """(order, product_a, product_b) for every two different products of an order, by name."""
+    a = lines.select("order_id", F.col("product_id").alias("pa"), F.col("name").alias("na"))
     b = lines.select(F.col("order_id").alias("ob"), F.col("product_id").alias("pb"), F.col("name").alias("nb"))
     pairs = a.join(b, (a["order_id"] == b["ob"]) & (a["pa"] < b["pb"]))
-    named = pairs.select(
-        "order_id",
-        F.least("na", "nb").alias("product_a"),
-        F.greatest("na", "nb").alias("product_b"),
+    return pairs.select(
+        "order_id", F.least("na", "nb").alias("product_a"), F.greatest("na", "nb").alias("product_b")
     ).distinct()
-    g = named.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    return g.orderBy(F.col("orders_together").desc(), "product_a", "product_b").limit(n)
+
+
+def bought_together(wh: Warehouse, n: int = 20, *, max_small: int = 64) -> DataFrame:
+    """Product-name pairs bought together in the most orders (distinct orders per pair).
+
+    Pairs are formed only inside orders with at most ``max_small`` distinct products.
+    Larger orders, such as one placeholder order id shared by many purchases, add their
+    co-occurrences through name memberships instead: for every pair seen in a normal
+    order, the large orders holding both names are counted with a join. A pair seen
+    only in large orders can reach at most the largest number of large orders holding
+    any one name; when the n-th best count already reaches that bound, such pairs could
+    only tie, and the top n is exact without forming them. Otherwise every pair is formed.
+    """
+    lines = _order_products(wh)
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    large = sizes.filter(F.col("_size") > max_small).select("order_id")
+    small_lines = lines.join(large, "order_id", "left_anti")
+    large_lines = lines.join(large, "order_id", "left_semi")
+    small = _name_pairs(small_lines).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
+    ordered = [F.col("orders_together").desc(), "product_a", "product_b"]
+
+    members = large_lines.select("order_id", "name").distinct()
+    bound = members.groupBy("name").agg(F.count(F.lit(1)).alias("_l")).agg(F.max("_l")).first()[0]
+    if bound is None:  # no large orders
+        return small.withColumnRenamed("_small", "orders_together").orderBy(*ordered).limit(n)
+
+    twice = large_lines.groupBy("order_id", "name").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
+    ma = members.select(F.col("order_id").alias("_oa"), F.col("name").alias("_na"))
+    mb = members.select(F.col("order_id").alias("_ob"), F.col("name").alias("_nb"))
+    distinct_names = small.filter(F.col("product_a") != F.col("product_b"))
+    both = (
+        distinct_names.join(ma, distinct_names["product_a"] == ma["_na"])
+        .join(mb, (F.col("product_b") == mb["_nb"]) & (F.col("_oa") == mb["_ob"]))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
+    )
+    same_name = (
+        small.filter(F.col("product_a") == F.col("product_b"))
+        .join(twice, F.col("product_a") == twice["name"])
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
+    )
+    totals = small.join(both.unionByName(same_name), ["product_a", "product_b"], "left").select(
+        "product_a", "product_b", (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("orders_together")
+    )
+    top = totals.orderBy(*ordered).limit(n)
+    nth = top.agg(F.min("orders_together"), F.count(F.lit(1))).first()
+    if nth[1] == n and nth[0] >= bound:
+        return top
+    full = _name_pairs(lines).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    return full.orderBy(*ordered).limit(n)
 
 
 # ---------------------------------------------------------------- conversion

@@ -72,3 +72,20 @@ def test_bought_together_counts_distinct_orders_by_name(spark):
     wh = make_warehouse(spark, fact_sales=sales, dim_product=[product(1, "b"), product(2, "a"), product(3, "a")])
     got = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh).collect()}
     assert got == {("a", "b"): 2, ("a", "a"): 1}
+
+
+def test_bought_together_large_orders_without_pairs(spark):
+    # order L holds five products, so with max_small=2 it is handled through memberships
+    sales, sid = [], 0
+    for order, pids in {"o1": [1, 2], "o2": [1, 2], "o3": [2, 3], "o4": [3, 4], "L": [1, 2, 3, 4, 5]}.items():
+        for pid in pids:
+            sid += 1
+            sales.append(sale(sid, 20201101, pid, 1, order, 1))
+    products = [product(1, "a"), product(2, "b"), product(3, "c"), product(4, "d"), product(5, "a")]
+    wh = make_warehouse(spark, fact_sales=sales, dim_product=products)
+    exact = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 3).collect()}
+    assert exact == {("a", "b"): 3, ("b", "c"): 2, ("c", "d"): 2}
+    fast = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 3, max_small=2).collect()}
+    assert fast == exact
+    everything = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 50, max_small=2).collect()}
+    assert everything == {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 50).collect()}
