@@ -41,34 +41,44 @@ def with_surrogate_key(df: DataFrame, name: str, offset: Column | int = 0) -> Da
 MAX_REKEYED = 100_000
 
 
-def hash_ids(dim: DataFrame, keys: Sequence[str], id_name: str, hasher=key_hash) -> tuple[DataFrame, DataFrame | None]:
-    """Attach ids derived from the natural key (first column); re-key the rare clashes.
+def with_hash_ids(dim: DataFrame, keys: Sequence[str], id_name: str, hasher=key_hash) -> DataFrame:
+    """Attach ids derived from the natural key as the first column."""
+    return dim.select(hasher(*[F.col(k) for k in keys]).alias(id_name), *dim.columns)
+
 
-    Returns the dimension and, when some keys clashed, a small table of those keys with
-    their replacement ids (NULL when none clashed). Clashes are found with one
-    aggregation over the ids; clashing rows take salted hashes until every id is
-    unique. Fact loads that derive ids from natural keys consult the table.
+def rekey_clashes(keyed: DataFrame, keys: Sequence[str], id_name: str, hasher=key_hash) -> tuple[DataFrame, DataFrame] | None:
+    """Find ids shared by different keys and give those rows salted ids.
+
+    Runs one aggregation over the (stored) ids. Returns None when every id is unique;
+    otherwise the corrected dimension and a small table of the re-keyed keys with
+    their new ids, which fact loads that derive ids from natural keys consult.
     """
-    key_cols = [F.col(k) for k in keys]
-    with_ids = dim.select(hasher(*key_cols).alias(id_name), *dim.columns)
-    clashing = with_ids.groupBy(id_name).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(id_name)
+    clashing = keyed.groupBy(id_name).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(id_name)
     n_clashing = clashing.count()
     if n_clashing == 0:
-        return with_ids, None
+        return None
     if n_clashing > MAX_REKEYED:
         raise ValueError(f"{n_clashing} clashing ids in {id_name}; use a wider key")
-    bad = with_ids.join(F.broadcast(clashing), id_name, "left_semi").drop(id_name)
-    good = with_ids.join(F.broadcast(clashing), id_name, "left_anti")
+    key_cols = [F.col(k) for k in keys]
+    others = [c for c in keyed.columns if c != id_name]
+    bad = keyed.join(F.broadcast(clashing), id_name, "left_semi").drop(id_name)
+    good = keyed.join(F.broadcast(clashing), id_name, "left_anti")
     for salt in range(1, 16):
-        rekeyed = bad.select(hasher(*key_cols, salt=salt).alias(id_name), *dim.columns)
+        rekeyed = bad.select(hasher(*key_cols, salt=salt).alias(id_name), *others)
         inner = rekeyed.groupBy(id_name).count().filter("count > 1").count()
         taken = good.join(F.broadcast(rekeyed.select(id_name)), id_name, "left_semi").count()
         if inner == 0 and taken == 0:
-            remap = rekeyed.select(*keys, id_name)
-            return good.unionByName(rekeyed), remap
+            return good.unionByName(rekeyed), rekeyed.select(*keys, id_name)
     raise ValueError(f"could not re-key clashing ids of {id_name}")
 
 
+def hash_ids(dim: DataFrame, keys: Sequence[str], id_name: str, hasher=key_hash) -> tuple[DataFrame, DataFrame | None]:
+    """Key-derived ids with clashes re-keyed: the dimension and the re-keyed keys (or None)."""
+    keyed = with_hash_ids(dim, keys, id_name, hasher)
+    fixed = rekey_clashes(keyed, keys, id_name, hasher)
+    return (keyed, None) if fixed is None else fixed
+
+
 def normalize_devices(device: Column, platform: Column) -> dict[str, Column]:
     """The eight device attributes of a staged device record.
 

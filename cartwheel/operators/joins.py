@@ -194,7 +194,9 @@ def link_next_purchase(probes: DataFrame, candidates: DataFrame, *, within: int
         F.lit(None).cast("struct<ts:bigint,sale_id:bigint>").alias("_cand"),
     )
     cand_day = floor_div(F.col("event_timestamp"), DAY_MICROS)
+    probe_types = {f.name: f.dataType for f in probes.schema.fields}
     cd = candidates.select(
+        *[F.lit(None).cast(probe_types[c]).alias(c) for c in probe_cols],
         F.col("user_pseudo_id").alias("_u"),
         F.col("item_id").alias("_s"),
         F.explode(F.sequence(cand_day - F.lit(days_back), cand_day)).alias("_day"),
@@ -202,8 +204,6 @@ def link_next_purchase(probes: DataFrame, candidates: DataFrame, *, within: int
         F.lit(0).alias("_kind"),
         F.struct(F.col("event_timestamp").alias("ts"), F.col("sale_id").cast("bigint").alias("sale_id")).alias("_cand"),
     )
-    for c in probe_cols:
-        cd = cd.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
     both = pr.unionByName(cd)
     w = (
         Window.partitionBy("_u", "_s", "_day")

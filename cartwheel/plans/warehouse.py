@@ -20,7 +20,7 @@ from cartwheel.operators import dimensions as D
 from cartwheel.operators.facts import EVENT_COLUMNS, SALES_COLUMNS, event_rows, sales_lines
 from cartwheel.operators.joins import IdResolver
 from cartwheel.operators.staging import explode_items, stage_events
-from cartwheel.sources.events import read_table
+from cartwheel.sources.events import read_table, spread_small_input
 from cartwheel.sources.storage import new_table_path, replace_table
 
 WAREHOUSE_TABLES = ("dim_date", "dim_user", "dim_device", "dim_category", "dim_product", "dim_page", "fact_sales", "fact_events")
@@ -65,13 +65,19 @@ def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
     def store(df: DataFrame, name: str) -> DataFrame:
         return replace_table(df, f"{location}/{name}")
 
-    stg_events = store(stage_events(flat), "stg_events")
+    stg_events = store(stage_events(spread_small_input(flat)), "stg_events")
     remaps: dict[str, DataFrame | None] = {}
 
     def store_dim(dim: DataFrame, name: str, keys: list[str], id_name: str) -> DataFrame:
-        keyed, remap = D.hash_ids(dim, keys, id_name)
-        remaps[name] = None if remap is None else store(remap, f"remap_{name}")
-        return store(keyed, name)
+        # ids are checked for clashes on the stored table, so the dimension is computed once
+        stored = store(D.with_hash_ids(dim, keys, id_name), name)
+        fixed = D.rekey_clashes(stored, keys, id_name)
+        if fixed is None:
+            remaps[name] = None
+            return stored
+        corrected, remap = fixed
+        remaps[name] = store(remap, f"remap_{name}")
+        return store(corrected, f"{name}_rekeyed")
 
     # Independent tables are written concurrently; each write is its own Spark job.
     with ThreadPoolExecutor(max_workers=5) as pool:

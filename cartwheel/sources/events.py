@@ -11,6 +11,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session's parallelism.
+
+    Large inputs arrive in many splits and are returned unchanged; a small input held
+    in one or two Parquet row groups would otherwise be parsed and stored by a single
+    task, and every stored table read from it would stay single-task too.
+    """
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD API keep the input as it is
+        return df
+    return df.repartition(parallelism) if splits * 2 < parallelism else df
+
+
 def read_event_shards(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read daily event shards and append them, aligning columns by name.
 
