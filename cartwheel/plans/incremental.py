@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.calendar import date_id
 from cartwheel.operators import dimensions as D
 from cartwheel.operators.facts import sales_lines
+from cartwheel.operators.joins import IdResolver
 from cartwheel.operators.history import scd2_versions
 from cartwheel.operators.staging import explode_items, stage_events
 from cartwheel.sources.storage import new_table_path, replace_table
@@ -90,85 +91,151 @@ def upsert_pages(stored: DataFrame, staged_new: DataFrame) -> DataFrame:
 
 
 class IncrementalSales:
-    """Sales lines loaded day by day into a stored, date-partitioned fact.
-
-    Kept alongside the fact: the dimensions it refers to and the reduced price points
-    of every delivered day, so a re-delivered day replaces exactly its own lines and
-    points. After each batch the stored fact equals a full build over the days
-    delivered so far: older lines are re-pointed to their SKU's current version. A
-    line keeps its sale_id across re-deliveries (matched on its event key, item
-    position and repeat number).
+    """Sales lines loaded day by day into one stored fact partitioned by date_id.
+
+    Kept alongside the fact: the user and device keys seen so far and the reduced
+    price points of every delivered day (also partitioned by day), so a re-delivered
+    day replaces exactly its own lines and points. Ids are derived from natural keys
+    as in the full build, so after each batch the stored fact equals a full build over
+    the days delivered so far. Only the delivered days and the stored days holding a
+    SKU whose current version changed are rewritten; a line keeps its sale_id across
+    re-deliveries (matched on its event key, item position and repeat number).
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = location or new_table_path(spark, "incremental_sales")
+        self.fact_path = f"{self.location}/fact_sales"
+        self.points_path = f"{self.location}/price_points"
         self.generation = 0
-        self.sales: DataFrame | None = None
-        self.points: DataFrame | None = None
         self.users: DataFrame | None = None
         self.devices: DataFrame | None = None
+        self.current: DataFrame | None = None
+        self.remaps: dict[str, DataFrame | None] = {}
+        self._loaded = False
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}-{self.generation}"
 
+    def _grow(self, stored: DataFrame | None, new: DataFrame, keys: list[str], id_name: str, name: str) -> DataFrame:
+        fresh = D.with_hash_ids(new, keys, id_name)
+        if stored is not None:
+            fresh = stored.unionByName(fresh.join(stored.select(*keys), [stored[k].eqNullSafe(fresh[k]) for k in keys], "left_anti"))
+        table = replace_table(fresh, self._path(name))
+        fixed = D.rekey_clashes(table, keys, id_name)
+        if fixed is None:
+            self.remaps[name] = None
+            return table
+        corrected, remap = fixed
+        self.remaps[name] = replace_table(remap, self._path(f"remap_{name}"))
+        return replace_table(corrected, self._path(f"{name}_rekeyed"))
+
     def load(self, flat_batch: DataFrame) -> DataFrame:
         """Load one batch of whole event dates; returns the stored fact (published columns)."""
         self.generation += 1
         staged = stage_events(flat_batch)
         items = explode_items(staged).withColumn("date_id", date_id(F.col("event_date")))
-        days = staged.select(date_id(F.col("event_date")).alias("date_id")).distinct()
-
-        # dimensions: new keys only, stored ids never change
-        if self.users is None:
-            users = D.with_surrogate_key(D.dim_user(staged), "user_id")
-            devices = D.with_surrogate_key(D.dim_device(staged), "device_id")
-        else:
-            users = D.insert_if_absent(self.users, D.dim_user(staged), ["user_key"], "user_id")
-            devices = D.insert_if_absent(self.devices, D.dim_device(staged), list(D.DEVICE_ATTRS), "device_id")
-        self.users = replace_table(users, self._path("dim_user"))
-        self.devices = replace_table(devices, self._path("dim_device"))
-
-        # price points: replace the delivered days, then derive versions from all points
-        pts = _day_points(items)
-        if self.points is not None:
-            pts = self.points.join(days, "date_id", "left_anti").unionByName(pts)
-        self.points = replace_table(pts, self._path("points"))
-        versions = replace_table(
-            D.with_surrogate_key(D.product_versions(self.points.drop("date_id")), "product_id"),
-            self._path("dim_product"),
+        days = [r[0] for r in staged.select(date_id(F.col("event_date")).alias("d")).distinct().collect() if r[0] is not None]
+
+        self.users = self._grow(self.users, D.dim_user(staged).select("user_key"), ["user_key"], "user_id", "dim_user")
+        self.devices = self._grow(self.devices, D.dim_device(staged).drop("name"), list(D.DEVICE_ATTRS), "device_id", "dim_device")
+
+        # price points of the delivered days replace what those days held before
+        day_points = _day_points(items)
+        _overwrite_days(day_points, self.points_path, days)
+        points = _read_or_empty(self.spark, self.points_path, day_points.schema)
+        versions = D.with_hash_ids(
+            D.product_versions(points.drop("date_id")).withColumn("_from_us", F.unix_micros("valid_from")),
+            ["sku", "_from_us"],
+            "product_id",
         )
-        current = versions.filter("is_current").select(F.col("sku").alias("_cur_sku"), F.col("product_id").alias("_current"))
-
+        current = replace_table(versions.filter("is_current").select("sku", "product_id"), self._path("current"))
         dims = {"dim_user": self.users, "dim_device": self.devices, "dim_product": versions}
+        ids = IdResolver(dims, {"dim_user": self.remaps.get("dim_user"), "dim_device": self.remaps.get("dim_device")})
+
         keyed = items.withColumn("_base_key", _line_key())
         keyed = keyed.withColumn(
             "_line_key",
             F.concat_ws("#", "_base_key", F.row_number().over(Window.partitionBy("_base_key").orderBy("_base_key")).cast("string")),
         )
-        lines = sales_lines(keyed, dims, keep=("_line_key", "item_id")).withColumnRenamed("item_id", "_sku")
+        lines = sales_lines(keyed, dims, keep=("_line_key", "item_id"), resolver=ids).withColumnRenamed("item_id", "_sku")
 
-        if self.sales is None:
-            merged = D.with_surrogate_key(lines, "sale_id").select(*STORED_SALES)
+        if not self._loaded:
+            out = D.with_surrogate_key(lines, "sale_id").select(*STORED_SALES)
+            rewrite = days
         else:
-            previous = self.sales.join(days, "date_id", "left_semi").select("_line_key", F.col("sale_id").alias("_old_id"))
-            top = D.largest_id(self.sales, "sale_id")
+            stored = _read_or_empty(self.spark, self.fact_path, self._schema)
+            previous = stored.filter(F.col("date_id").isin(days)).select("_line_key", F.col("sale_id").alias("_old_id"))
+            top = D.largest_id(stored, "sale_id")
             fresh = lines.join(previous, "_line_key", "left").withColumn(
                 "sale_id", F.coalesce(F.col("_old_id"), F.lit(top + 1) + F.monotonically_increasing_id())
             ).select(*STORED_SALES)
-            others = self.sales.join(days, "date_id", "left_anti")
-            repointed = others.join(current, others["_sku"] == current["_cur_sku"], "left").withColumn(
-                "product_id", F.col("_current")
-            ).select(*STORED_SALES)
-            merged = repointed.unionByName(fresh)
-        self.sales = replace_table(merged, self._path("fact_sales"), partition_by=["date_id"])
+            # stored days holding a SKU whose current version moved are re-pointed
+            moved = self.current.join(current, ["sku", "product_id"], "left_anti").select(F.col("sku").alias("_sku"))
+            touched = [
+                r[0]
+                for r in stored.filter(~F.col("date_id").isin(days))
+                .join(F.broadcast(moved), "_sku", "left_semi")
+                .select("date_id").distinct().collect()
+            ]
+            repointed = (
+                stored.filter(F.col("date_id").isin(touched))
+                .join(current.select(F.col("sku").alias("_cur_sku"), F.col("product_id").alias("_current")), F.col("_sku") == F.col("_cur_sku"), "left")
+                .withColumn("product_id", F.col("_current"))
+                .select(*STORED_SALES)
+            )
+            out = fresh.unionByName(repointed)
+            rewrite = days + touched
+        self._schema = out.schema
+        staging = replace_table(out, self._path("fact_staging"), partition_by=["date_id"])
+        _overwrite_days(staging, self.fact_path, rewrite, created=self._loaded)
+        self.current = current
+        self._loaded = True
         return self.fact()
 
     def fact(self) -> DataFrame:
         """The stored fact with the published columns."""
-        if self.sales is None:
+        if not self._loaded:
             raise ValueError("nothing loaded yet")
-        return self.sales.select(*SALES_OUT)
+        return _read_or_empty(self.spark, self.fact_path, self._schema).select(*SALES_OUT)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one when nothing has been written there yet."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _overwrite_days(rows: DataFrame, path: str, days: list[int], *, created: bool = True) -> None:
+    """Replace the listed day partitions of the table at ``path`` with ``rows``.
+
+    Dynamic partition overwrite replaces the days present in ``rows``; listed days
+    with no rows left are removed from the table, which this loader created itself.
+    """
+    spark = rows.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.mode("overwrite").partitionBy("date_id").parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    written = {r[0] for r in rows.select("date_id").distinct().collect()}
+    emptied = [d for d in days if d not in written]
+    if emptied:
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        for d in emptied:
+            part = jvm.org.apache.hadoop.fs.Path(f"{path}/date_id={d}")
+            fs = part.getFileSystem(conf)
+            if fs.exists(part):
+                fs.delete(part, True)
 
 
 SALES_OUT = ("sale_id", "device_id", "date_id", "product_id", "user_id", "order_id", "quantity", "amount", "is_successful", "discount")

@@ -27,15 +27,6 @@ def test_merged_history_equals_full_rebuild(spark, small_dir):
         assert merged.select("product_id").distinct().count() == merged.count()
 
 
-def _sales_by_natural_key(fact, users, products):
-    u = users.select("user_id", "user_key")
-    p = products.select("product_id", "sku", "valid_from")
-    rows = fact.join(u, "user_id", "left").join(p, "product_id", "left").select(
-        "date_id", "order_id", "quantity", "amount", "user_key", "sku", "valid_from", F.col("device_id").isNull().alias("no_device")
-    )
-    return sorted(map(tuple, rows.collect()), key=str)
-
-
 def test_day_by_day_load_equals_full_build(spark, small_dir):
     flat = spark.read.parquet(f"{small_dir}/shop_events_flat.parquet")
     dates = event_dates(flat)
@@ -44,9 +35,9 @@ def test_day_by_day_load_equals_full_build(spark, small_dir):
     for batch in (dates[half:], dates[:half], dates[half:half + 2]):
         loader.load(flat.filter(F.col("event_date").isin(batch)))
     wh = warehouse_for(spark, small_dir)
-    full = _sales_by_natural_key(wh.fact_sales, wh.dim_user, wh.dim_product)
-    current_products = loader.sales.sparkSession.read.parquet(loader._path("dim_product"))
-    got = _sales_by_natural_key(loader.fact(), loader.users, current_products)
-    assert got == full
+    cols = [c for c in wh.fact_sales.columns if c != "sale_id"]
+    full = sorted(map(tuple, wh.fact_sales.select(*cols).collect()), key=str)
     fact = loader.fact()
+    got = sorted(map(tuple, fact.select(*cols).collect()), key=str)
+    assert got == full
     assert fact.select("sale_id").distinct().count() == fact.count()
