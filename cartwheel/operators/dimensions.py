@@ -260,18 +260,39 @@ def largest_id(target: DataFrame, id_col: str) -> int:
     return int(top) if top is not None else 0
 
 
+def fresh_ids(fresh: DataFrame, taken: DataFrame, keys: Sequence[str], id_name: str, hasher=key_hash) -> DataFrame:
+    """Key-derived ids for new rows that avoid each other and every id in ``taken``.
+
+    Rows whose id is already used, or shared with another new row, take salted ids;
+    only those few rows are looked at again.
+    """
+    key_cols = [F.col(k) for k in keys]
+    others = [c for c in fresh.columns if c != id_name]
+    keyed = fresh.select(hasher(*key_cols).alias(id_name), *others)
+    used = taken.select(id_name)
+    for salt in range(1, 16):
+        shared = keyed.groupBy(id_name).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(id_name)
+        clashing = shared.unionByName(keyed.join(used, id_name, "left_semi").select(id_name)).distinct()
+        if clashing.count() == 0:
+            return keyed
+        ok = keyed.join(F.broadcast(clashing), id_name, "left_anti")
+        again = keyed.join(F.broadcast(clashing), id_name, "left_semi").drop(id_name)
+        keyed = ok.unionByName(again.select(hasher(*key_cols, salt=salt).alias(id_name), *others))
+    raise ValueError(f"could not find unused ids for {id_name}")
+
+
 def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Stored rows unchanged, plus one row per new key value absent from ``target``.
 
-    New rows get ids above the largest stored id. Keys compare exactly; running it
-    again with the same new rows adds nothing.
+    New rows get key-derived ids that no stored row uses. Keys compare exactly;
+    running it again with the same new rows adds nothing.
     """
     keys = list(keys)
-    fresh = new.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
-    top = largest_id(target, id_col)
+    absent = new.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
+    absent = absent.select(*[c for c in target.columns if c != id_col and c in absent.columns])
+    fresh = fresh_ids(absent, target, keys, id_col)
     fresh = fresh.select(
-        (F.lit(top + 1) + F.monotonically_increasing_id()).alias(id_col),
-        *[c for c in target.columns if c != id_col],
+        *[F.col(c) if c in fresh.columns else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns]
     )
     return target.unionByName(fresh)
 
@@ -279,16 +300,14 @@ def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str], id_
 def upsert_coalesce(target: DataFrame, new: DataFrame, key: str, value: str, id_col: str, new_value: str | None = None) -> DataFrame:
     """Merge ``new`` into ``target`` on ``key``: matched rows take the new value unless it is NULL.
 
-    Unmatched new keys become rows with ids above the largest stored id and NULL in
+    Unmatched new keys become rows with key-derived ids no stored row uses and NULL in
     the other columns; stored rows without a match stay unchanged.
     """
     new_value = new_value or value
     incoming = new.select(F.col(key), F.col(new_value).alias("_new_value")).dropDuplicates([key])
     merged = target.join(incoming, key, "left").withColumn(value, F.coalesce("_new_value", value)).drop("_new_value")
-    fresh = incoming.join(target.select(key), key, "left_anti")
-    top = largest_id(target, id_col)
-    fresh = fresh.withColumn(id_col, F.lit(top + 1) + F.monotonically_increasing_id())
-    fresh = fresh.withColumn(value, F.col("_new_value"))
+    absent = incoming.join(target.select(key), key, "left_anti").select(key, F.col("_new_value").alias(value))
+    fresh = fresh_ids(absent, target, [key], id_col)
     fresh = fresh.select(
         *[F.col(c) if c in (id_col, key, value) else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target.columns]
     )

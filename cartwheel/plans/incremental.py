@@ -21,8 +21,9 @@ VERSION_COLUMNS = ("product_id", "sku", "name", "brand", "category_name", "price
 
 
 def product_history(items: DataFrame) -> DataFrame:
-    """Full price history (with category_name) from staged item rows; ids attached on store."""
-    return D.product_versions(D.product_points(items))
+    """Full price history from staged item rows; a blank category name is NULL, as its id is."""
+    v = D.product_versions(D.product_points(items))
+    return v.withColumn("category_name", F.nullif(F.col("category_name"), F.lit("")))
 
 
 def merge_product_versions(history: DataFrame, new_items: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def merge_product_versions(history: DataFrame, new_items: DataFrame) -> DataFram
     Each SKU's open version seeds the batch's change detection: the batch's first
     point starts a new version only when its price differs, in which case the open
     version closes at that start minus 1 µs. Closed versions are kept as stored; new
-    versions get ids above the largest stored id. The batch must be later in time
-    than the history it extends (as a split by event date is).
+    versions get key-derived ids unused by the stored history, as a full build would
+    give them. The batch must be later in time than the history it extends (as a
+    split by event date is).
     """
     closed = history.filter(~F.col("is_current"))
     open_ = history.filter(F.col("is_current"))
@@ -64,11 +66,11 @@ def merge_product_versions(history: DataFrame, new_items: DataFrame) -> DataFram
         "_seed", "_seed_id",
     )
     kept = v.filter(F.col("_seed")).withColumn("product_id", F.col("_seed_id"))
-    fresh = v.filter(~F.col("_seed"))
-    top = D.largest_id(history, "product_id")
-    fresh = fresh.withColumn("product_id", F.lit(top + 1) + F.monotonically_increasing_id())
     cols = list(VERSION_COLUMNS)
-    return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(fresh.select(*cols))
+    fresh = v.filter(~F.col("_seed")).withColumn("_from_us", F.unix_micros("valid_from"))
+    fresh = D.fresh_ids(fresh.drop("_seed", "_seed_id"), history, ["sku", "_from_us"], "product_id")
+    merged = closed.select(*cols).unionByName(kept.select(*cols)).unionByName(fresh.select(*cols))
+    return merged.withColumn("category_name", F.nullif(F.col("category_name"), F.lit("")))
 
 
 def merge_new_users(stored: DataFrame, staged_new: DataFrame) -> DataFrame:

@@ -292,8 +292,9 @@ def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     items = ST.explode_items(ST.stage_events(flat))
     before = items.filter(F.col("event_date") <= F.lit(cutoff))
     after = items.filter(F.col("event_date") > F.lit(cutoff))
+    history = INC.product_history(before).withColumn("_from_us", F.unix_micros("valid_from"))
     history = stage_table(
-        D.with_surrogate_key(INC.product_history(before), "product_id").select(*INC.VERSION_COLUMNS), "dim_product_history"
+        D.with_hash_ids(history, ["sku", "_from_us"], "product_id").select(*INC.VERSION_COLUMNS), "dim_product_history"
     )
     return stage_table(INC.merge_product_versions(history, after), "dim_product_merged")
 
