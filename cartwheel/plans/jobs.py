@@ -36,7 +36,7 @@ def _wh(spark: SparkSession, data_dir: str):
 
 def pivot_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept raw events (exact repeats collapsed) with one text column per discovered parameter key."""
-    raw = read_table(spark, data_dir, "shop_events")
+    raw = SRC.spread_small_input(read_table(spark, data_dir, "shop_events"))
     kept = FL.filter_event_types(raw).select(
         "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id", *[c for c in raw.columns if c not in ("event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id")]
     ).distinct()
@@ -255,7 +255,7 @@ def export_daily_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored users of an earlier load plus users first seen in the raw events, as a new table."""
     stored = read_table(spark, data_dir, "prior_users")
-    staged = ST.stage_events(FL.flatten_events(read_table(spark, data_dir, "shop_events")))
+    staged = ST.stage_events(FL.flatten_events(SRC.spread_small_input(read_table(spark, data_dir, "shop_events"))))
     return stage_table(INC.merge_new_users(stored, staged), "dim_user_merged")
 
 

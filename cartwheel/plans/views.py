@@ -12,7 +12,7 @@ from cartwheel.operators import flatten as FL
 from cartwheel.operators import reports as R
 from cartwheel.operators.staging import explode_items_report
 from cartwheel.plans.warehouse import Warehouse, build_warehouse
-from cartwheel.sources.events import read_table
+from cartwheel.sources.events import read_table, spread_small_input
 from cartwheel.sources.storage import materialize, register_views, replace_table
 
 
@@ -67,7 +67,7 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     store every report; returns (report, rows) read from the stored reports."""
     raw = read_table(spark, data_dir, "shop_events")
     flat = read_table(spark, data_dir, "shop_events_flat")
-    combined = FL.flatten_events(raw).unionByName(flat)
+    combined = FL.flatten_events(spread_small_input(raw)).unionByName(flat)
     wh = build_warehouse(combined)
     register_views(warehouse_views(wh))
     reports = all_reports(wh)

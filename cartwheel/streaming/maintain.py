@@ -38,23 +38,84 @@ def flat_event_stream(spark: SparkSession, landing: str, schema: T.StructType, f
 
 
 class StateStore:
-    """Per-batch state folders of one streaming job, plus its published result."""
+    """Per-batch state folders of one streaming job, plus its published result.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Every ``compact_every`` batches the batch folders of a state are folded into one
+    base with that state's own reducer (sums, minima or distinct rows), so the number
+    of folders a recomputation reads stays bounded. A base records the last batch it
+    holds (``base-<id>``); reads take the newest base plus later batch folders, and a
+    batch replayed after it was folded is skipped, so nothing is counted twice. Old
+    bases and folded batch folders, which this store wrote itself, are then removed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, compact_every: int = 20):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.compact_every = compact_every
+
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p))
+
+    def _bases(self, name: str) -> list[int]:
+        """Batch ids of the complete bases of ``name``, oldest first."""
+        pattern, fs = self._fs(f"{self.location}/base-*/{name}/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        ids = []
+        for st in found:
+            folder = st.getPath().getParent().getParent().getName()
+            ids.append(int(folder.split("-", 1)[1]))
+        return sorted(ids)
 
     def put(self, name: str, batch_id: int, df: DataFrame) -> None:
+        bases = self._bases(name)
+        if bases and batch_id <= bases[-1]:
+            return  # a replay of a batch already folded into the base
         df.write.mode("overwrite").parquet(f"{self.location}/state/{name}/batch_id={batch_id}")
 
     def get(self, name: str, schema: T.StructType) -> DataFrame:
-        path = f"{self.location}/state/{name}"
-        try:
-            return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        except Exception as exc:  # no batch has written this state yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        """All state rows of ``name``: the newest base plus every batch folder after it."""
+        parts = []
+        bases = self._bases(name)
+        upto = bases[-1] if bases else -1
+        if bases:
+            parts.append(self.spark.read.schema(schema).parquet(f"{self.location}/base-{upto}/{name}"))
+        batches = f"{self.location}/state/{name}"
+        if self._exists(batches):
+            with_id = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+            rows = self.spark.read.schema(with_id).parquet(batches).filter(F.col("batch_id") > upto)
+            parts.append(rows.select(*schema.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, name: str, schema: T.StructType, reduce_state: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Fold the state of ``name`` into a new base when ``batch_id`` closes a compaction round."""
+        if (batch_id + 1) % self.compact_every:
+            return
+        previous = self._bases(name)
+        if previous and previous[-1] >= batch_id:
+            return
+        folded = reduce_state(self.get(name, schema)).select(*schema.fieldNames())
+        folded.write.mode("overwrite").parquet(f"{self.location}/base-{batch_id}/{name}")
+        for old in previous:
+            p, fs = self._fs(f"{self.location}/base-{old}/{name}")
+            fs.delete(p, True)
+        for st in self._batch_folders(name):
+            if int(st.getPath().getName().split("=", 1)[1]) <= batch_id:
+                st.getPath().getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(st.getPath(), True)
+
+    def _batch_folders(self, name: str):
+        pattern, fs = self._fs(f"{self.location}/state/{name}/batch_id=*")
+        return fs.globStatus(pattern) or []
 
     def publish(self, df: DataFrame) -> DataFrame:
         return replace_table(df, f"{self.location}/result")
@@ -111,12 +172,21 @@ def daily_sales_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_sales(stream: DataFrame, location: str, checkpoint: str) -> DataFrame:
+def _sum_daily(state: DataFrame) -> DataFrame:
+    return state.groupBy("date_id", "order_id").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+    )
+
+
+def stream_daily_sales(stream: DataFrame, location: str, checkpoint: str, *, compact_every: int = 20) -> DataFrame:
     """Maintain per-day sales totals from a stream of flat events; returns the stored totals."""
-    store = StateStore(stream.sparkSession, location)
+    store = StateStore(stream.sparkSession, location, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.put("sales", batch_id, daily_sales_state(batch))
+        store.compact("sales", DAILY_STATE, _sum_daily, batch_id)
         store.publish(daily_sales_from_state(store.get("sales", DAILY_STATE)))
 
     run_stream(stream, handle, checkpoint)
@@ -180,14 +250,20 @@ def weekly_conversion_from_state(first: DataFrame, activity: DataFrame) -> DataF
     )
 
 
-def stream_weekly_conversion(stream: DataFrame, location: str, checkpoint: str) -> DataFrame:
+def stream_weekly_conversion(stream: DataFrame, location: str, checkpoint: str, *, compact_every: int = 20) -> DataFrame:
     """Maintain weekly visitors (with a known country), buyers and conversion from a stream of flat events."""
-    store = StateStore(stream.sparkSession, location)
+    store = StateStore(stream.sparkSession, location, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first, activity = conversion_state(batch)
         store.put("first_place", batch_id, first)
         store.put("activity", batch_id, activity)
+        store.compact("first_place", FIRST_PLACE, lambda s: s.groupBy("user_pseudo_id").agg(F.min("first").alias("first")), batch_id)
+        store.compact(
+            "activity", ACTIVITY,
+            lambda s: s.groupBy("date_id", "user_pseudo_id").agg(F.max("visited").alias("visited"), F.max("bought").alias("bought")),
+            batch_id,
+        )
         store.publish(weekly_conversion_from_state(store.get("first_place", FIRST_PLACE), store.get("activity", ACTIVITY)))
 
     run_stream(stream, handle, checkpoint)
@@ -259,15 +335,17 @@ def weekly_abandonment_from_state(checkouts: DataFrame, purchases: DataFrame, pr
     )
 
 
-def stream_abandonment_weekly(stream: DataFrame, location: str, checkpoint: str) -> DataFrame:
+def stream_abandonment_weekly(stream: DataFrame, location: str, checkpoint: str, *, compact_every: int = 20) -> DataFrame:
     """Maintain weekly checkout abandonment from a stream of flat events; returns the stored result."""
-    store = StateStore(stream.sparkSession, location)
+    store = StateStore(stream.sparkSession, location, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checkouts, purchases, priced = abandonment_state(batch)
         store.put("checkouts", batch_id, checkouts)
         store.put("purchases", batch_id, purchases)
         store.put("priced", batch_id, priced)
+        for name, schema in (("checkouts", CHECKOUTS), ("purchases", PURCHASES), ("priced", PRICED)):
+            store.compact(name, schema, lambda s: s.distinct(), batch_id)
         store.publish(
             weekly_abandonment_from_state(
                 store.get("checkouts", CHECKOUTS), store.get("purchases", PURCHASES), store.get("priced", PRICED)
