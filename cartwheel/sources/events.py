@@ -37,21 +37,22 @@ def read_event_shards(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-def export_daily_shards(events: DataFrame, path: str) -> DataFrame:
+def export_daily_shards(events: DataFrame, path: str, *, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Store raw events as one shard per ``event_date``, replacing only the dates written.
 
     Uses dynamic partition overwrite, so re-writing a day replaces that day's shard and
-    leaves the other days untouched. Rows are clustered by day before the write so each
-    day lands in as few files as its size needs. Returns what each shard holds after
-    the write: rows and distinct non-null users per ``event_date``.
+    leaves the other days untouched. The write is map-only: each task writes the days
+    it holds, files are capped at ``max_rows_per_file`` rows, and a large day is never
+    funnelled through one task. Returns what each shard holds after the write: rows
+    and distinct non-null users per ``event_date``.
     """
     spark = events.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            events.repartition("event_date")
-            .write.mode("overwrite")
+            events.write.mode("overwrite")
+            .option("maxRecordsPerFile", max_rows_per_file)
             .partitionBy("event_date")
             .parquet(path)
         )
