@@ -273,8 +273,11 @@ def fresh_ids(fresh: DataFrame, taken: DataFrame, keys: Sequence[str], id_name:
     for salt in range(1, 16):
         shared = keyed.groupBy(id_name).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(id_name)
         clashing = shared.unionByName(keyed.join(used, id_name, "left_semi").select(id_name)).distinct()
-        if clashing.count() == 0:
+        n_clashing = clashing.count()
+        if n_clashing == 0:
             return keyed
+        if n_clashing > MAX_REKEYED:
+            raise ValueError(f"{n_clashing} clashing ids in {id_name}; use a wider key")
         ok = keyed.join(F.broadcast(clashing), id_name, "left_anti")
         again = keyed.join(F.broadcast(clashing), id_name, "left_semi").drop(id_name)
         keyed = ok.unionByName(again.select(hasher(*key_cols, salt=salt).alias(id_name), *others))

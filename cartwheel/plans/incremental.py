@@ -177,7 +177,7 @@ class IncrementalSales:
             touched = [
                 r[0]
                 for r in stored.filter(~F.col("date_id").isin(days))
-                .join(F.broadcast(moved), "_sku", "left_semi")
+                .join(moved, "_sku", "left_semi")
                 .select("date_id").distinct().collect()
             ]
             repointed = (
