@@ -228,6 +228,13 @@ def attach_category(versions: DataFrame, categories: DataFrame) -> DataFrame:
     return versions.join(cats, "category_name", "left")
 
 
+def dim_product(items: DataFrame, categories: DataFrame) -> DataFrame:
+    """Price-versioned products over priced item rows of every event type, with key-derived ids."""
+    versions = attach_category(product_versions(product_points(items)), categories)
+    keyed = with_hash_ids(versions.withColumn("_from_us", F.unix_micros("valid_from")), ["sku", "_from_us"], "product_id")
+    return keyed.select(*PRODUCT_COLUMNS)
+
+
 PRODUCT_COLUMNS = ("product_id", "category_id", "name", "price", "brand", "valid_from", "valid_to", "sku", "is_current", "price_changed")
 
 

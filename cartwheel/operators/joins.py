@@ -72,6 +72,12 @@ def _derive(rows: DataFrame, name: str, keys: list[Column], remap: DataFrame | N
     return out.drop(*kcols, *[f"_mk{i}" for i in range(len(keys))], "_remapped")
 
 
+def lookup_dimensions(rows: DataFrame, dims: dict[str, DataFrame], *, null_safe: bool = False) -> DataFrame:
+    """Attach device, date, user and page ids to item rows by joining the stored dimensions."""
+    ids = IdResolver(dims)
+    return ids.page(ids.user(with_date_id(ids.device(rows, null_safe=null_safe))))
+
+
 def lookup_device(rows: DataFrame, devices: DataFrame, *, null_safe: bool = False) -> DataFrame:
     """Attach ``device_id`` by the eight normalized device attributes.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.dimensions import DEVICE_ATTRS
-from cartwheel.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from cartwheel.plans.warehouse import Warehouse
 
 EVENT_KEY = ("user_pseudo_id", "event_timestamp", "event_name")
 
@@ -100,6 +100,12 @@ def required_fields(raw_columns: Sequence[str], wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [present, *parts])
 
 
+def browse(wh: Warehouse, table: str, order_by: list | None = None) -> DataFrame:
+    """Full listing of a warehouse table, optionally ordered (e.g. ``[F.col("title").desc_nulls_first()]``)."""
+    df = wh.tables()[table] if table in wh.tables() else getattr(wh, table)
+    return df.orderBy(*order_by) if order_by else df
+
+
 def browse_pages(wh: Warehouse) -> DataFrame:
     """All page rows, by title descending with NULL titles first."""
     return wh.dim_page.select("page_id", "title", "url", "page_type", "section_id", "section_name").orderBy(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.text import blank_to_null, normalize_order_id
+from cartwheel.functions.text import blank_to_null, canonical_url, normalize_order_id
 
 # Flat text columns whose empty string means "missing".
 BLANKABLE = ("platform", "page_title", "page_location", "page_referrer", "source", "medium", "campaign", "currency")
@@ -51,6 +51,21 @@ def _flat(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
+def blanks_to_null(df: DataFrame, columns=BLANKABLE) -> DataFrame:
+    """Exactly ``''`` becomes NULL in the listed columns that exist (no trimming)."""
+    return df.withColumns({c: blank_to_null(F.col(c)) for c in columns if c in df.columns})
+
+
+def normalize_order_ids(df: DataFrame, column: str = "transaction_id") -> DataFrame:
+    """Order ids in the warehouse form (see :func:`cartwheel.functions.text.normalize_order_id`)."""
+    return df.withColumn(column, normalize_order_id(F.col(column).cast("string")))
+
+
+def canonicalize_urls(df: DataFrame, column: str = "page_location", into: str = "url") -> DataFrame:
+    """Adds the canonical URL of ``column`` as ``into``."""
+    return df.withColumn(into, canonical_url(F.col(column)))
+
+
 def cast_measures(df: DataFrame) -> dict[str, Column]:
     """Typed measures: engagement time as long (0 when missing), value and tax as decimals."""
     eng = blank_to_null(_flat(df, "engagement_time_msec").cast("string"))

@@ -49,3 +49,17 @@ def test_stage_and_explode(spark):
     assert s[0]["device"]["category"] is None and s[1]["device"]["category"] == "mobile"
     items = explode_items(staged).orderBy("pos").collect()
     assert [(r["pos"], r["item_id"]) for r in items] == [(0, "s1"), (1, "s1")]
+
+
+def test_frame_level_cleaning(spark):
+    import pytest
+
+    from cartwheel.operators.flatten import sanitize_columns
+    from cartwheel.operators.staging import blanks_to_null, canonicalize_urls, normalize_order_ids
+
+    df = spark.createDataFrame([("", " x", "600001.0", "https://www.S.com/a/")], "source string, medium string, transaction_id string, page_location string")
+    row = canonicalize_urls(normalize_order_ids(blanks_to_null(df))).first()
+    assert (row["source"], row["medium"], row["transaction_id"], row["url"]) == (None, " x", "600001", "s.com/a")
+    assert sanitize_columns(spark.createDataFrame([(1,)], "`a.b` int")).columns == ["a_b"]
+    with pytest.raises(ValueError):
+        sanitize_columns(spark.createDataFrame([(1, 2)], "`a.b` int, `a-b` int"))
