@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.calendar import date_id
 from cartwheel.functions.numeric import pct, round_ratio
 from cartwheel.plans.warehouse import Warehouse
 
@@ -517,3 +518,35 @@ def revenue_by_device_from(lines: DataFrame, devices: DataFrame) -> DataFrame:
 def revenue_by_device(wh: Warehouse) -> DataFrame:
     """Revenue and buying users per device type with each type's share of device-matched revenue."""
     return revenue_by_device_from(wh.fact_sales, wh.dim_device)
+
+
+# ---------------------------------------------------------------- funnel
+
+FUNNEL_STEPS = (("view_item", "viewers"), ("add_to_cart", "carters"), ("begin_checkout", "checkouts"), ("purchase", "buyers"))
+
+
+def checkout_funnel(wh: Warehouse) -> DataFrame:
+    """Weekly distinct users reaching each shopping step, and the share passing each step.
+
+    Counts staged events with a browser id and a valid date, by report week: users with
+    a view_item, an add_to_cart, a begin_checkout and a purchase event that week.
+    cart_pct = carters / viewers, checkout_pct = checkouts / carters and
+    purchase_pct = buyers / checkouts, as percentages to two places (NULL over zero).
+    Steps are counted independently, so a user may purchase without a logged view.
+    """
+    weeks = wh.week_calendar
+    rows = (
+        wh.stg_events.filter(F.col("user_pseudo_id").isNotNull() & F.col("event_name").isin(*[e for e, _ in FUNNEL_STEPS]))
+        .select(date_id(F.col("event_date")).alias("date_id"), "user_pseudo_id", "event_name")
+        .join(weeks, "date_id")
+    )
+    per_user = rows.groupBy("year", "week", "user_pseudo_id").agg(
+        *[F.max((F.col("event_name") == e).cast("int")).alias(n) for e, n in FUNNEL_STEPS]
+    )
+    g = per_user.groupBy("year", "week").agg(*[F.sum(n).cast("long").alias(n) for _, n in FUNNEL_STEPS])
+    return g.select(
+        "year", "week", "viewers", "carters", "checkouts", "buyers",
+        pct(F.col("carters"), F.col("viewers")).alias("cart_pct"),
+        pct(F.col("checkouts"), F.col("carters")).alias("checkout_pct"),
+        pct(F.col("buyers"), F.col("checkouts")).alias("purchase_pct"),
+    ).orderBy("year", "week")

@@ -196,6 +196,11 @@ def revenue_by_device_null_safe(spark: SparkSession, data_dir: str) -> DataFrame
     return R.revenue_by_device_from(lines, wh.dim_device)
 
 
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly users reaching view, cart, checkout and purchase, with step-to-step rates."""
+    return R.checkout_funnel(_wh(spark, data_dir))
+
+
 def conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.conversion_by_country(_wh(spark, data_dir))
 

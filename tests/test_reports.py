@@ -89,3 +89,17 @@ def test_bought_together_large_orders_without_pairs(spark):
     assert fast == exact
     everything = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 50, max_small=2).collect()}
     assert everything == {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 50).collect()}
+
+
+def test_checkout_funnel_counts_users_per_step(spark):
+    wh = make_warehouse(spark, dates=[20201102])
+    rows = spark.createDataFrame(
+        [("20201102", u, e) for u, e in [("a", "view_item"), ("b", "view_item"), ("c", "view_item"), ("d", "view_item"),
+                                         ("a", "add_to_cart"), ("b", "add_to_cart"), ("a", "begin_checkout"),
+                                         ("a", "purchase"), ("a", "purchase"), (None, "purchase")]],
+        "event_date string, user_pseudo_id string, event_name string",
+    )
+    wh.stg_events = rows
+    r = R.checkout_funnel(wh).first()
+    assert (r["viewers"], r["carters"], r["checkouts"], r["buyers"]) == (4, 2, 1, 1)
+    assert (r["cart_pct"], r["checkout_pct"], r["purchase_pct"]) == (Decimal("50.00"), Decimal("50.00"), Decimal("100.00"))
