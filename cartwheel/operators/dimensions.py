@@ -262,7 +262,7 @@ def dim_page(staged: DataFrame) -> DataFrame:
 
 
 def largest_id(target: DataFrame, id_col: str) -> int:
-    """The largest stored id (0 for an empty table); one scalar reaches the driver."""
+    """The largest stored id (0 for an empty table); one scalar reaches the Spark driver."""
     top = target.agg(F.max(id_col)).first()[0]
     return int(top) if top is not None else 0
 

@@ -354,7 +354,7 @@ MAX_MONTHS = 100_000
 
 
 def observed_months(wh: Warehouse) -> list[tuple[int, int]]:
-    """Distinct (year, month) of the date dimension; a calendar-bounded list brought to the driver."""
+    """Distinct (year, month) of the date dimension; a calendar-bounded list brought to the Spark driver."""
     rows = wh.dim_date.select("year", "month").distinct().limit(MAX_MONTHS + 1).collect()
     if len(rows) > MAX_MONTHS:
         raise ValueError("too many months in the date dimension")

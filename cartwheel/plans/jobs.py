@@ -282,7 +282,7 @@ MAX_DAYS = 100_000
 
 
 def event_dates(flat: DataFrame) -> list[str]:
-    """Distinct event_date values, sorted; a calendar-bounded list brought to the driver."""
+    """Distinct event_date values, sorted; a calendar-bounded list brought to the Spark driver."""
     rows = flat.select("event_date").distinct().limit(MAX_DAYS + 1).collect()
     if len(rows) > MAX_DAYS:
         raise ValueError("too many distinct event dates")
