@@ -59,15 +59,21 @@ def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame, r
 
     The sale is the line with the row's (order id, SKU) when there is one, else the
     earliest purchase of the same user and SKU within seven days that has a line.
+    Only rows carrying an order id can match exactly, so only they meet the sales
+    lines; the rest go straight to the forward link, which is the one shuffle of all
+    item rows.
     """
     lines = sale_skus(sales, dims["dim_product"])
-    probes = items.select(
-        "event_date", "event_timestamp", "event_name", "user_pseudo_id", "transaction_id",
-        "platform", "page_location", "device", "item_id",
+    cols = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "transaction_id", "platform", "page_location", "device", "item_id")
+    rows = items.select(*cols)
+    with_order = rows.filter(F.col("transaction_id").isNotNull())
+    matched = link_exact_sale(with_order, lines).filter(F.col("exact_sale_id").isNotNull())
+    keys = lines.select(F.col("order_id").alias("transaction_id"), F.col("sku").alias("item_id")).distinct()
+    unmatched = rows.filter(F.col("transaction_id").isNull()).unionByName(with_order.join(keys, ["transaction_id", "item_id"], "left_anti"))
+    linked = link_next_purchase(unmatched, purchase_candidates(items, lines))
+    rows = matched.select(*cols, F.col("exact_sale_id").alias("sale_id")).unionByName(
+        linked.select(*cols, F.col("link_sale_id").alias("sale_id"))
     )
-    linked = link_next_purchase(probes, purchase_candidates(items, lines))
-    rows = link_exact_sale(linked, lines)
-    rows = rows.withColumn("sale_id", F.coalesce("exact_sale_id", "link_sale_id"))
     ids = resolver or IdResolver(dims)
     rows = ids.page(ids.user(with_date_id(ids.device(rows))))
     rows = join_version_at(rows, dims["dim_product"])

@@ -112,20 +112,31 @@ def with_date_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date_id", date_id(F.col("event_date")))
 
 
+# Product versions up to this many rows are broadcast to fact loads; beyond it they are
+# joined with a shuffle (whose skewed partitions adaptive execution splits).
+MAX_BROADCAST_VERSIONS = 2_000_000
+
+
+def _versions_side(versions: DataFrame) -> DataFrame:
+    """The version table, broadcast when its row count is within the bound."""
+    n = versions.agg(F.count(F.lit(1))).first()[0]
+    return F.broadcast(versions) if n <= MAX_BROADCAST_VERSIONS else versions
+
+
 def join_current_version(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Attach the SKU's current product version as ``product_id``."""
-    cur = products.filter("is_current").select(F.col("sku").alias("_sku"), "product_id")
+    cur = _versions_side(products.filter("is_current").select(F.col("sku").alias("_sku"), "product_id"))
     return rows.join(cur, rows["item_id"] == cur["_sku"], "left").drop("_sku")
 
 
 def join_version_at(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Attach the version valid at event time: valid_from <= t <= valid_to, open end when NULL."""
-    ver = products.select(
+    ver = _versions_side(products.select(
         F.col("sku").alias("_sku"),
         F.col("product_id"),
         F.unix_micros("valid_from").alias("_from"),
         F.coalesce(F.unix_micros("valid_to"), F.lit(2**62)).alias("_to"),
-    )
+    ))
     cond = (
         (rows["item_id"] == ver["_sku"])
         & (ver["_from"] <= rows["event_timestamp"])
