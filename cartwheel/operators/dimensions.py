@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.calendar import event_day
 from cartwheel.functions.keys import key_hash
 from cartwheel.functions.text import canonical_url
-from cartwheel.operators.history import scd2_versions
+from cartwheel.operators.history import history_keys, scd2_versions
 
 DEVICE_ATTRS = ("device_type", "os", "browser", "platform", "browser_major", "brand", "model", "language")
 
@@ -187,7 +187,9 @@ def dim_category(items: DataFrame) -> DataFrame:
 
 def product_points(items: DataFrame) -> DataFrame:
     """Priced item rows reduced to one per (sku, event time): the lowest (price, name, brand, category), NULLs last."""
-    priced = items.filter(F.col("price").isNotNull())
+    priced = items.filter(F.col("price").isNotNull()).withColumns(history_keys(F.col("item_id"), F.col("event_timestamp")))
+    # one shuffle by (SKU, day) serves this reduction and the history windows after it
+    priced = priced.repartition("_key_null", "_key_val", "_bucket")
     pick = F.min(
         F.struct(
             F.col("price"),
@@ -196,7 +198,13 @@ def product_points(items: DataFrame) -> DataFrame:
             F.col("item_category").isNull(), F.col("item_category"),
         )
     ).alias("m")
-    return priced.groupBy(F.col("item_id").alias("sku"), F.col("event_timestamp").alias("ts")).agg(pick).select(
+    grouped = priced.groupBy("_key_null", "_key_val", "_bucket", F.col("event_timestamp").alias("ts")).agg(
+        F.min("item_id").alias("sku"), pick
+    )
+    return grouped.select(
+        "_key_null",
+        "_key_val",
+        "_bucket",
         "sku",
         "ts",
         F.col("m.price").alias("price"),
@@ -206,9 +214,20 @@ def product_points(items: DataFrame) -> DataFrame:
     )
 
 
-def product_versions(points: DataFrame) -> DataFrame:
+def product_day_last(items: DataFrame) -> DataFrame:
+    """Each (SKU, day)'s last point price, aggregated map-side straight from the item rows.
+
+    At the last instant of a day the point is the row with the lowest price, as in
+    :func:`product_points`.
+    """
+    priced = items.filter(F.col("price").isNotNull()).withColumns(history_keys(F.col("item_id"), F.col("event_timestamp")))
+    last = F.max_by(F.col("price"), F.struct(F.col("event_timestamp"), -F.col("price")))
+    return priced.groupBy("_key_null", "_key_val", "_bucket").agg(last.alias("_last_value"))
+
+
+def product_versions(points: DataFrame, day_last: DataFrame | None = None) -> DataFrame:
     """Price versions per SKU from reduced points (see :func:`product_points`)."""
-    v = scd2_versions(points, "sku", "ts", "price", carry=("name", "brand", "category_name"))
+    v = scd2_versions(points, "sku", "ts", "price", carry=("name", "brand", "category_name"), day_last=day_last)
     return v.select(
         "sku",
         "name",
@@ -230,7 +249,7 @@ def attach_category(versions: DataFrame, categories: DataFrame) -> DataFrame:
 
 def dim_product(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Price-versioned products over priced item rows of every event type, with key-derived ids."""
-    versions = attach_category(product_versions(product_points(items)), categories)
+    versions = attach_category(product_versions(product_points(items), product_day_last(items)), categories)
     keyed = with_hash_ids(versions.withColumn("_from_us", F.unix_micros("valid_from")), ["sku", "_from_us"], "product_id")
     return keyed.select(*PRODUCT_COLUMNS)
 

@@ -22,6 +22,20 @@ def floor_div(c: Column, d: int) -> Column:
     return ((c - F.pmod(c, F.lit(d))) / F.lit(d)).cast("long")
 
 
+def history_keys(key: Column, ts: Column, bucket_micros: int = DAY_MICROS) -> dict[str, Column]:
+    """The (NULL-flagged key, day) columns the history is partitioned by.
+
+    Computing them before an aggregation that feeds :func:`scd2_versions`, and
+    repartitioning on them, lets the aggregation and the per-day windows share one
+    shuffle.
+    """
+    return {
+        "_bucket": floor_div(ts, bucket_micros),
+        "_key_null": key.isNull(),
+        "_key_val": F.coalesce(key.cast("string"), F.lit("")),
+    }
+
+
 def scd2_versions(
     points: DataFrame,
     key: str,
@@ -30,6 +44,7 @@ def scd2_versions(
     carry: Sequence[str] = (),
     *,
     bucket_micros: int = DAY_MICROS,
+    day_last: DataFrame | None = None,
 ) -> DataFrame:
     """Versions of ``value`` per ``key`` over time.
 
@@ -37,18 +52,19 @@ def scd2_versions(
     starts at the key's first point and at every point whose value differs from the
     previous point's (A, B, A gives three versions). NULL keys form one history.
 
+    ``day_last`` may give each (key, day)'s last value (columns ``_key_null``,
+    ``_key_val``, ``_bucket``, ``_last_value``) computed elsewhere, for instance with
+    map-side aggregation straight from the raw rows, so the points are read once.
+
     Returns ``key``, ``value``, the ``carry`` columns of the version's first point,
     ``valid_from_us``, ``valid_to_us`` (next start minus 1, NULL when current),
     ``is_current`` and ``price_changed`` (false on a key's first version only).
     """
     knull, kval = "_key_null", "_key_val"
-    b = points.withColumns(
-        {
-            "_bucket": floor_div(F.col(ts), bucket_micros),
-            knull: F.col(key).isNull(),
-            kval: F.coalesce(F.col(key).cast("string"), F.lit("")),
-        }
-    )
+    if {knull, kval, "_bucket"} <= set(points.columns):
+        b = points  # already partitioned by (key, day) upstream, see history_keys
+    else:
+        b = points.withColumns(history_keys(F.col(key), F.col(ts), bucket_micros))
     w_bucket = Window.partitionBy(knull, kval, "_bucket").orderBy(ts)
     b = b.withColumns(
         {
@@ -56,7 +72,10 @@ def scd2_versions(
             "_first_in_bucket": F.row_number().over(w_bucket) == 1,
         }
     )
-    summary = b.groupBy(knull, kval, "_bucket").agg(F.max_by(value, ts).alias("_last_value"))
+    if day_last is None:
+        summary = b.groupBy(knull, kval, "_bucket").agg(F.max_by(value, ts).alias("_last_value"))
+    else:
+        summary = day_last
     w_days = Window.partitionBy(knull, kval).orderBy("_bucket")
     summary = summary.select(
         knull, kval, "_bucket", F.lag("_last_value").over(w_days).alias("_prev_bucket_value")

@@ -93,7 +93,7 @@ def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
     dim_user, dim_device, dim_page = done["dim_user"], done["dim_device"], done["dim_page"]
     week_calendar = store(D.week_calendar(dim_date), "week_calendar")
     dim_category = store_dim(D.dim_category(stg_items), "dim_category", ["name"], "category_id")
-    versions = D.attach_category(D.product_versions(D.product_points(stg_items)), dim_category)
+    versions = D.attach_category(D.product_versions(D.product_points(stg_items), D.product_day_last(stg_items)), dim_category)
     versions = versions.withColumn("_from_us", F.unix_micros("valid_from"))
     dim_product = store_dim(versions, "dim_product", ["sku", "_from_us"], "product_id").select(*D.PRODUCT_COLUMNS)
 
