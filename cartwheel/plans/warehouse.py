@@ -141,7 +141,11 @@ def _signature(spark: SparkSession, path: str) -> tuple:
         )
     except OSError:
         stamp = ()
-    return (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:  # sessions without a SparkContext handle
+        app = spark.conf.get("spark.app.id", str(id(spark)))
+    return (app, os.path.abspath(path), stamp)
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
