@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.calendar import date_id
+from cartwheel.functions.calendar import date_id, event_day, report_week, report_year
 from cartwheel.functions.numeric import pct, round_ratio
 from cartwheel.plans.warehouse import Warehouse
 
@@ -550,3 +550,45 @@ def checkout_funnel(wh: Warehouse) -> DataFrame:
         pct(F.col("checkouts"), F.col("carters")).alias("checkout_pct"),
         pct(F.col("buyers"), F.col("checkouts")).alias("purchase_pct"),
     ).orderBy("year", "week")
+
+
+# ---------------------------------------------------------------- sessions
+
+
+def session_engagement(flat: DataFrame) -> DataFrame:
+    """Weekly sessions, the share that engaged, and mean engagement time per session.
+
+    A session is a (browser id, ga_session_id) pair of the flat events with both set; it
+    belongs to the report week of its earliest event with a valid date (the earlier
+    date when two events share that instant). A session is
+    engaged when any of its events has session_engaged = '1'; its engagement time is the
+    sum of engagement_time_msec over its events (blank or missing counts 0).
+    engagement_pct = engaged / sessions and avg_engagement_msec = total time / sessions,
+    both to two places, half away from zero.
+    """
+    eng = F.coalesce(F.nullif(F.col("engagement_time_msec").cast("string"), F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
+    rows = flat.filter(
+        F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull() & event_day(F.col("event_date")).isNotNull()
+    ).select(
+        "user_pseudo_id",
+        F.col("ga_session_id").cast("string").alias("session"),
+        F.col("event_timestamp").cast("long").alias("ts"),
+        event_day(F.col("event_date")).alias("day"),
+        (F.col("session_engaged").cast("string") == F.lit("1")).alias("engaged"),
+        eng.alias("eng"),
+    )
+    sessions = rows.groupBy("user_pseudo_id", "session").agg(
+        F.min(F.struct("ts", "day"))["day"].alias("day"),
+        F.max(F.coalesce(F.col("engaged"), F.lit(False))).alias("engaged"),
+        F.sum("eng").alias("eng"),
+    )
+    g = sessions.groupBy(report_year(F.col("day")).alias("year"), report_week(F.col("day")).alias("week")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("engaged"), F.lit(1))).alias("engaged_sessions"),
+        F.sum("eng").alias("_eng"),
+    )
+    return g.select(
+        "year", "week", "sessions", "engaged_sessions",
+        pct(F.col("engaged_sessions"), F.col("sessions")).alias("engagement_pct"),
+        round_ratio(F.col("_eng"), F.col("sessions"), digits=2).alias("avg_engagement_msec"),
+    ).orderBy("year", "week")

@@ -201,6 +201,11 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.checkout_funnel(_wh(spark, data_dir))
 
 
+def session_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sessions of the flat events, the share that engaged and mean engagement time."""
+    return R.session_engagement(read_table(spark, data_dir, "shop_events_flat"))
+
+
 def conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.conversion_by_country(_wh(spark, data_dir))
 

@@ -29,6 +29,7 @@ REFERENCE_QUERIES = (
     "best_sellers", "best_sellers_all", "worst_sellers", "sales_by_category", "top_categories_by_month",
     "abandoned_products", "abandoned_products_monthly", "abandoned_products_weekly", "duplicate_keys", "orphan_keys",
     "merge_product_versions", "merge_new_categories", "upsert_pages", "merge_new_users", "checkout_funnel",
+    "session_engagement",
 )
 
 _KEY = re.compile(r"\{\{key:(.+?)\}\}", re.S)

@@ -103,3 +103,23 @@ def test_checkout_funnel_counts_users_per_step(spark):
     r = R.checkout_funnel(wh).first()
     assert (r["viewers"], r["carters"], r["checkouts"], r["buyers"]) == (4, 2, 1, 1)
     assert (r["cart_pct"], r["checkout_pct"], r["purchase_pct"]) == (Decimal("50.00"), Decimal("50.00"), Decimal("100.00"))
+
+
+def test_session_engagement_by_first_event_week(spark):
+    cols = "event_date string, event_timestamp long, user_pseudo_id string, ga_session_id string, session_engaged string, engagement_time_msec string"
+    flat = spark.createDataFrame(
+        [
+            # session s1 starts on Sunday 2020-11-08 (week 45) and runs into Monday
+            ("20201108", 1, "u", "s1", "0", "100"),
+            ("20201109", 2, "u", "s1", "1", ""),
+            ("20201109", 3, "u", "s2", None, "50"),
+            ("20201109", 4, "v", "s2", "0", None),
+            ("20201109", 5, None, "s3", "1", "999"),
+        ],
+        cols,
+    )
+    rows = {(r["year"], r["week"]): r for r in R.session_engagement(flat).collect()}
+    assert (rows[(2020, 45)]["sessions"], rows[(2020, 45)]["engaged_sessions"]) == (1, 1)
+    assert rows[(2020, 45)]["avg_engagement_msec"] == Decimal("100.00")
+    w46 = rows[(2020, 46)]
+    assert (w46["sessions"], w46["engaged_sessions"], w46["engagement_pct"], w46["avg_engagement_msec"]) == (2, 0, Decimal("0.00"), Decimal("25.00"))
