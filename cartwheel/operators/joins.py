@@ -187,7 +187,40 @@ def purchase_candidates(items: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+# (user, SKU) pairs with a candidate purchase, up to this many, are broadcast so that
+# probes of other pairs skip the as-of shuffle; beyond it every probe is shuffled.
+MAX_BROADCAST_PAIRS = 1_000_000
+
+
 def link_next_purchase(probes: DataFrame, candidates: DataFrame, *, within: int = WEEK_MICROS) -> DataFrame:
+    """Forward as-of link (see :func:`link_in_window`), skipping probes that cannot link.
+
+    Only probes whose (user, SKU) pair has some candidate purchase can link. When the
+    set of such pairs is within ``MAX_BROADCAST_PAIRS`` it is broadcast: other probes
+    get NULL links with no shuffle and only the rest enter the as-of window. Most item
+    rows are views of products their user never buys, so this keeps them out of the
+    one large shuffle of the link.
+    """
+    pairs = candidates.select(F.col("user_pseudo_id").alias("_pu"), F.col("item_id").alias("_ps")).distinct()
+    n_pairs = pairs.count()
+    if n_pairs > MAX_BROADCAST_PAIRS:
+        return link_in_window(probes, candidates, within=within)
+    probe_cols = probes.columns
+    tagged = probes.join(
+        F.broadcast(pairs.withColumn("_maybe", F.lit(True))),
+        (probes["user_pseudo_id"] == F.col("_pu")) & (probes["item_id"] == F.col("_ps")),
+        "left",
+    )
+    maybe = tagged.filter(F.col("_maybe").isNotNull()).select(*probe_cols)
+    never = tagged.filter(F.col("_maybe").isNull()).select(
+        *probe_cols,
+        F.lit(None).cast("bigint").alias("purchase_timestamp"),
+        F.lit(None).cast("bigint").alias("link_sale_id"),
+    )
+    return link_in_window(maybe, candidates, within=within).unionByName(never)
+
+
+def link_in_window(probes: DataFrame, candidates: DataFrame, *, within: int = WEEK_MICROS) -> DataFrame:
     """Forward as-of link: for each probe at time t, the earliest candidate purchase of the
     same user and SKU with time in [t, t + within] (both ends inclusive).
 

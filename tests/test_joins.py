@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from cartwheel.operators import joins
 from cartwheel.operators.joins import WEEK_MICROS, link_next_purchase
 
 PROBES = "user_pseudo_id string, item_id string, event_timestamp long, tag long"
@@ -18,7 +21,9 @@ def test_window_edges(spark):
         assert (got[1][1] == 9) == linked, offset
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("pair_limit", [joins.MAX_BROADCAST_PAIRS, 0])
+def test_matches_brute_force(spark, monkeypatch, pair_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_PAIRS", pair_limit)
     rng = random.Random(3)
     day = WEEK_MICROS // 7
     cands = {}
