@@ -157,7 +157,3 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
         wh = build_warehouse(read_table(spark, data_dir, "shop_events_flat"))
         _BUILDS[key] = wh
     return wh
-
-
-def table_size_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
