@@ -120,6 +120,20 @@ class StateStore:
     def publish(self, df: DataFrame) -> DataFrame:
         return replace_table(df, f"{self.location}/result")
 
+    def publish_days(self, df: DataFrame, days: list) -> None:
+        """Replace only the listed day partitions of the stored result (dynamic overwrite)."""
+        spark = self.spark
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key, None)
+        spark.conf.set(key, "dynamic")
+        try:
+            df.write.mode("overwrite").partitionBy("date_id").parquet(f"{self.location}/result")
+        finally:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
+
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/result")
 
@@ -181,16 +195,28 @@ def _sum_daily(state: DataFrame) -> DataFrame:
 
 
 def stream_daily_sales(stream: DataFrame, location: str, checkpoint: str, *, compact_every: int = 20) -> DataFrame:
-    """Maintain per-day sales totals from a stream of flat events; returns the stored totals."""
+    """Maintain per-day sales totals from a stream of flat events; returns the stored totals.
+
+    The stored totals are partitioned by date_id and updated in place: each batch
+    rewrites only the days it brought lines for, recomputed from the state of those days.
+    """
     store = StateStore(stream.sparkSession, location, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.put("sales", batch_id, daily_sales_state(batch))
+        state = daily_sales_state(batch)
+        store.put("sales", batch_id, state)
         store.compact("sales", DAILY_STATE, _sum_daily, batch_id)
-        store.publish(daily_sales_from_state(store.get("sales", DAILY_STATE)))
+        # only the days this batch touched are recomputed and rewritten
+        days = [r[0] for r in state.select("date_id").distinct().collect()]
+        if not days:
+            return
+        touched = F.col("date_id").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("date_id").isNull()
+        store.publish_days(daily_sales_from_state(store.get("sales", DAILY_STATE).filter(touched)), days)
 
     run_stream(stream, handle, checkpoint)
-    return store.result()
+    return store.result().select("date_id", "lines", "orders", "units", "revenue")
 
 
 # ------------------------------------------------------------------ weekly conversion
