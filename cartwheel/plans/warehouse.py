@@ -10,6 +10,7 @@ same build. ``warehouse_for`` keeps one build per input within a session.
 from __future__ import annotations
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -148,12 +149,26 @@ def _signature(spark: SparkSession, path: str) -> tuple:
     return (app, os.path.abspath(path), stamp)
 
 
+_BUILD_LOCK = threading.Lock()
+
+
+def _still_stored(spark: SparkSession, wh: Warehouse) -> bool:
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{wh.location}/fact_events/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse built from ``<data_dir>/shop_events_flat.parquet``, built once per input and session."""
+    """The warehouse built from ``<data_dir>/shop_events_flat.parquet``, built once per input and session.
+
+    A build whose stored tables have since been removed is built again; concurrent
+    callers wait for one build instead of starting their own.
+    """
     path = f"{data_dir.rstrip('/')}/shop_events_flat.parquet"
     key = _signature(spark, path)
-    wh = _BUILDS.get(key)
-    if wh is None:
-        wh = build_warehouse(read_table(spark, data_dir, "shop_events_flat"))
-        _BUILDS[key] = wh
+    with _BUILD_LOCK:
+        wh = _BUILDS.get(key)
+        if wh is None or not _still_stored(spark, wh):
+            wh = build_warehouse(read_table(spark, data_dir, "shop_events_flat"))
+            _BUILDS[key] = wh
     return wh
