@@ -196,7 +196,11 @@ class IncrementalSales:
         return self.fact()
 
     def fact(self) -> DataFrame:
-        """The stored fact with the published columns."""
+        """The stored fact with the published columns, as stored now.
+
+        Later loads rewrite day partitions in place, so read the fact again after a load
+        rather than reusing a DataFrame taken before it.
+        """
         if not self._loaded:
             raise ValueError("nothing loaded yet")
         return _read_or_empty(self.spark, self.fact_path, self._schema).select(*SALES_OUT)

@@ -41,3 +41,24 @@ def test_day_by_day_load_equals_full_build(spark, small_dir):
     got = sorted(map(tuple, fact.select(*cols).collect()), key=str)
     assert got == full
     assert fact.select("sale_id").distinct().count() == fact.count()
+
+
+def test_redelivered_day_keeps_ids_and_replaces_lines(spark, small_dir):
+    flat = spark.read.parquet(f"{small_dir}/shop_events_flat.parquet")
+    buying_days = sorted(
+        r[0] for r in flat.filter((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
+        .select("event_date").distinct().collect()
+    )
+    day = buying_days[0]
+    loader = INC.IncrementalSales(spark)
+    first = loader.load(flat)
+    total = first.count()
+    before = {r["sale_id"] for r in first.filter(F.col("date_id") == int(day)).collect()}
+    assert before
+    again = loader.load(flat.filter(F.col("event_date") == day))
+    assert {r["sale_id"] for r in again.filter(F.col("date_id") == int(day)).collect()} == before
+    assert again.count() == total
+    # the same day delivered without its purchases loses its lines; other days stay
+    fewer = loader.load(flat.filter((F.col("event_date") == day) & (F.col("event_name") != "purchase")))
+    assert fewer.filter(F.col("date_id") == int(day)).count() == 0
+    assert fewer.count() == total - len(before)
