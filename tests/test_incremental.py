@@ -62,3 +62,24 @@ def test_redelivered_day_keeps_ids_and_replaces_lines(spark, small_dir):
     fewer = loader.load(flat.filter((F.col("event_date") == day) & (F.col("event_name") != "purchase")))
     assert fewer.filter(F.col("date_id") == int(day)).count() == 0
     assert fewer.count() == total - len(before)
+
+
+def test_merges_are_idempotent(spark, small_dir):
+    flat = spark.read.parquet(f"{small_dir}/shop_events_flat.parquet")
+    staged = stage_events(flat)
+    items = explode_items(staged)
+    cases = [
+        (spark.read.parquet(f"{small_dir}/prior_users.parquet"), lambda t: INC.merge_new_users(t, staged)),
+        (spark.read.parquet(f"{small_dir}/prior_categories.parquet"), lambda t: INC.merge_new_categories(t, items)),
+        (spark.read.parquet(f"{small_dir}/prior_pages.parquet"), lambda t: INC.upsert_pages(t, staged)),
+    ]
+    for stored, merge in cases:
+        once = merge(stored).cache()
+        twice = merge(once)
+        assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+        prior = {tuple(r) for r in stored.collect()}
+        ids = [r[0] for r in once.collect()]
+        assert len(ids) == len(set(ids))
+        if "page_title" not in stored.columns:
+            assert prior <= {tuple(r) for r in once.collect()}
+        once.unpersist()
