@@ -63,7 +63,7 @@ def normalize_order_id(c: Column) -> Column:
     digits (``881281.0`` and ``8.81281e5`` give ``881281``, ``007`` gives ``7``).
     Anything else, such as ``(not set)`` or ``1.2.3``, is kept as is.
     """
-    whole = F.try_cast(c, "decimal(38,0)") if hasattr(F, "try_cast") else c.try_cast("decimal(38,0)")
+    whole = c.try_cast("decimal(38,0)")
     return (
         F.when(c.isNull() | (F.trim(c) == ""), F.lit(None).cast("string"))
         .when(c.rlike(r"^[0-9eE.+]+$") & whole.isNotNull(), whole.cast("string"))
