@@ -13,6 +13,9 @@ from cartwheel.plans.warehouse import Warehouse
 
 EVENT_KEY = ("user_pseudo_id", "event_timestamp", "event_name")
 
+# Repeated event keys up to this many are broadcast to pick out their rows.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def table_counts(wh: Warehouse, flat_name: str = "shop_events_flat") -> DataFrame:
     """(table_name, rows, columns) for the flat table and the eight warehouse tables."""
@@ -143,10 +146,14 @@ def event_key_conflicts(raw: DataFrame) -> DataFrame:
     """Raw event keys held by several rows: rows, and distinct whole rows (1 means exact repeats).
 
     Keys are counted first on the key columns alone; only rows of repeated keys are
-    then compared whole, so the full-row comparison runs on a small remainder.
+    then compared whole, so the full-row comparison runs on a small remainder. The
+    repeated keys are broadcast when their count is within ``MAX_BROADCAST_KEYS``.
     """
     keyed = raw.filter(F.col("user_pseudo_id").isNotNull())
     repeated = keyed.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*EVENT_KEY)
+    # repeated keys are few; within the bound they are broadcast so raw rows are not shuffled
+    if repeated.count() <= MAX_BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
     rows = keyed.join(repeated, list(EVENT_KEY), "left_semi")
     variants = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return variants.groupBy(*EVENT_KEY).agg(
