@@ -124,9 +124,15 @@ def browse_sale_links(wh: Warehouse) -> DataFrame:
 
 
 def user_events(wh: Warehouse, user_key: str) -> DataFrame:
-    """All event-fact rows of the user with ``user_key`` (none when unknown)."""
-    ids = wh.dim_user.filter(F.col("user_key") == F.lit(user_key)).select("user_id")
-    return wh.fact_events.join(ids, "user_id", "left_semi").select(*wh.fact_events.columns)
+    """All event-fact rows of the user with ``user_key`` (none when unknown).
+
+    The user's id is looked up first (one row), so the fact is read with a literal
+    filter that the Parquet scan applies to its row groups.
+    """
+    found = wh.dim_user.filter(F.col("user_key") == F.lit(user_key)).select("user_id").first()
+    if found is None:
+        return wh.fact_events.limit(0)
+    return wh.fact_events.filter(F.col("user_id") == F.lit(found[0]))
 
 
 def busiest_user_key(wh: Warehouse) -> str | None:
