@@ -3,9 +3,9 @@
 All lookups keep every row: a miss gives NULL. User, device and page ids are derived
 from the rows' own natural keys when the dimensions are keyed by hash, so the largest
 fact is not shuffled to find them. Product versions are found by joining the product
-dimension, which adaptive execution broadcasts once its stored size is known. Join keys
-that are NULL on many rows (most item rows carry no order id) are spread so they never
-gather in one task.
+dimension, broadcast when its row count is within a checked bound and shuffled beyond
+it. Join keys that are NULL on many rows (most item rows carry no order id) are spread
+so they never gather in one task.
 """
 
 from __future__ import annotations
