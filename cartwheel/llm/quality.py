@@ -25,12 +25,11 @@ LEVEL = 3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Both dictionaries and the calibration: the size differences at its steps and the score of each step."""
+    """Both dictionaries and the weights of the calibration."""
 
     good: bytes
     bad: bytes
-    differences: np.ndarray
-    scores: np.ndarray
+    weights: np.ndarray
 
 
 class Sizes:
@@ -43,15 +42,17 @@ class Sizes:
             dictionary.precompute_compress(level=LEVEL)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False))
 
-    def difference(self, text: bytes) -> float:
-        """(size with the good dictionary - size with the bad) / their sum; a long text goes piece by piece, all of it.
+    def of(self, texts: pa.Array) -> np.ndarray:
+        """Length and both compressed sizes of each text; a long text goes piece by piece, all of it.
 
         Pieces keep the dictionaries in play: far into a long text a compressor would find all it needs in the text itself.
         """
-        if not text:
-            return 0.0
-        good, bad = (sum(len(c.compress(text[i : i + PIECE_BYTES])) for i in range(0, len(text), PIECE_BYTES)) for c in self.compressors)
-        return (good - bad) / (good + bad)
+        raw, at = utf8(texts)
+        data, found = raw.tobytes(), np.zeros((len(texts), 3), np.int64)
+        for row, (i, j) in enumerate(zip(at.tolist(), at[1:].tolist())):
+            pieces = [data[k : min(k + PIECE_BYTES, j)] for k in range(i, j, PIECE_BYTES)]
+            found[row] = j - i, *(sum(len(c.compress(x)) for x in pieces) for c in self.compressors)
+        return found
 
 
 def dictionary(texts: list[bytes]) -> bytes:
@@ -60,16 +61,28 @@ def dictionary(texts: list[bytes]) -> bytes:
     return b"\n".join(t[max(0, (len(t) - share) // 2) :][:share] for t in texts)[-DICTIONARY_BYTES:] or b" " * 8
 
 
-def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-decreasing fit of ``y`` over ``x`` by pooling adjacent violators; block centres and values."""
-    order = np.argsort(x, kind="stable")
-    blocks: list[list[float]] = []
-    for a, b in zip(x[order], y[order]):
-        blocks.append([a, b, 1.0])
-        while len(blocks) > 1 and blocks[-2][1] / blocks[-2][2] >= blocks[-1][1] / blocks[-1][2]:
-            last = blocks.pop()
-            blocks[-1] = [u + v for u, v in zip(blocks[-1], last)]
-    return np.array([b[0] / b[2] for b in blocks]), np.array([(b[1] + 0.5) / (b[2] + 1) for b in blocks])
+def evidence(sizes: np.ndarray) -> np.ndarray:
+    """What the calibration sees of each text, from its length and its two compressed sizes.
+
+    The normalised size difference, how far the text compresses at all (endless repeats leave both
+    dictionaries little to do) and its length (a short text shows little), with squares and products.
+    """
+    length, good, bad = sizes.T.astype(float)
+    total = np.maximum(good + bad, 1)
+    x = np.stack([10 * (good - bad) / total, np.log((total + 8) / (2 * length + 8)), np.log1p(length) / 5], axis=1)
+    return np.concatenate([np.ones((len(x), 1)), x, np.abs(x[:, :1]), x**2, x[:, [0, 0, 1]] * x[:, [1, 2, 2]], x[:, 1:2] ** 3], axis=1)
+
+
+def calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a small ridge penalty.
+
+    Each step uses the largest curvature that the loss can have, so the loss never rises.
+    """
+    w, ridge = np.zeros(x.shape[1]), 0.1 * np.eye(x.shape[1])
+    step = np.linalg.inv(x.T @ x / 4 + ridge)
+    for _ in range(1000):
+        w = w + step @ (x.T @ (y - 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))) - ridge @ w)
+    return w
 
 
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: str = "doc_id", examples: int = 400, calibration: int = 4000) -> QualityModel:
@@ -87,23 +100,19 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: s
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = Sizes(good, bad)
         for batch in batches:
-            raw, at = utf8(batch.column("text"))
-            found = [sizes.difference(raw[i:j].tobytes()) for i, j in zip(at, at[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.float64())], ["label", "difference"])
+            columns = [pa.array(x) for x in sizes.of(batch.column("text")).T]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *columns], ["label", "length", "good", "bad"])
 
     rest = labelled_sample(rows.where(~building), "label", "key", calibration).select("text", "label")
-    table = rest.mapInArrow(measure, "label int, difference double").toArrow()
-    y, x = table.column("label").to_numpy().astype(float), table.column("difference").to_numpy()
-    if len(set(y)) < 2:
-        return QualityModel(good, bad, np.zeros(1), np.full(1, 0.5))
-    steps, scores = isotonic(-x, y)
-    return QualityModel(good, bad, steps, scores)
+    table = rest.mapInArrow(measure, "label int, length long, good long, bad long").toPandas()
+    x, y = evidence(table[["length", "good", "bad"]].to_numpy()), table["label"].to_numpy().astype(float)
+    return QualityModel(good, bad, calibrated(x, y) if len(set(y)) == 2 else np.zeros(x.shape[1]))
 
 
 def score(documents: DataFrame, model: QualityModel, *, text: str = "text", threshold: float = 0.7) -> DataFrame:
     """Add ``score`` (0 to 1, higher is likelier good) and ``predicted`` (1 from ``threshold`` on) to every row.
 
-    Null text counts as empty; an empty text gets the score of a text that both dictionaries serve alike.
+    Null text counts as empty; an empty text gets the score that the calibration gives to no evidence.
     Columns of these names in the input are replaced.
     """
     kept = documents.drop("score", "predicted")
@@ -111,9 +120,7 @@ def score(documents: DataFrame, model: QualityModel, *, text: str = "text", thre
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = Sizes(model.good, model.bad)
         for batch in batches:
-            raw, at = utf8(batch.column(text))
-            x = np.array([sizes.difference(raw[i:j].tobytes()) for i, j in zip(at, at[1:])])
-            p = np.interp(-x, model.differences, model.scores)
+            p = 1 / (1 + np.exp(-np.clip(evidence(sizes.of(batch.column(text))) @ model.weights, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p), pa.array((p >= threshold).astype(np.int32))], [*batch.schema.names, "score", "predicted"])
 
     return kept.mapInArrow(predict, extended(kept, "score double, predicted int"))
