@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,14 +110,14 @@ def repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
                 part = (gram % np.uint64(parts)).astype(np.int32)
                 cut = np.append(0, np.flatnonzero(np.diff(part)) + 1) if len(part) else np.zeros(0, np.int64)
                 ends = np.append(cut[1:], len(part))
-                rows = [(part[a], packed(gram[a:b]), row[a:b].astype("<u4").tobytes(), keys[i:j].tobytes()) for a, b in zip(cut, ends)]
+                rows = [(part[a], packed(gram[a:b]), row[a:b].astype("<u2").tobytes(), keys[i:j].tobytes()) for a, b in zip(cut, ends)]
                 yield batch_of(rows, ["part", "grams", "rows", "keys"], [pa.int32(), pa.binary(), pa.binary(), pa.binary()])
 
     def repeated(table: pa.Table) -> pa.Table:
         grams, keys = [], []
         for one in table.select(["grams", "rows", "keys"]).to_pylist():
             grams.append(unpacked(one["grams"]))
-            keys.append(np.frombuffer(one["keys"], np.int64)[np.frombuffer(one["rows"], "<u4")])
+            keys.append(np.frombuffer(one["keys"], np.int64)[np.frombuffer(one["rows"], "<u2")])
         gram, key = np.concatenate(grams), np.concatenate(keys)
         order = np.argsort(gram, kind="stable")
         gram, key = gram[order], key[order]
@@ -165,11 +166,13 @@ def front_coded(items: list[tuple[bytes, bytes, int, int, int, int]]) -> bytes:
         texts.append(b"".join([s[n:] for s, n in zip(strings, shared.tolist())]))
     columns.update(zip(("nearest", "key", "tie", "place"), numbers))
     head = np.array([len(items), len(texts[0])], "<i8").tobytes()
-    return head + b"".join(np.array(columns[f], kind).tobytes() for f, kind in FIELDS.items()) + texts[0] + texts[1]
+    fields = b"".join(np.array(columns[f], kind).tobytes() for f, kind in FIELDS.items())
+    return zstandard.compress(head + fields + texts[0] + texts[1])
 
 
 def opened(run: bytes) -> tuple[dict[str, np.ndarray], bytes, np.ndarray]:
     """A run's fields, the rests of its suffixes, and a matrix of the reversed bytes before them."""
+    run = zstandard.decompress(run)
     (n, size), at, fields = np.frombuffer(run, "<i8", 2), 16, {}
     for name, kind in FIELDS.items():
         fields[name] = np.frombuffer(run, kind, n, at).astype(np.int64)
