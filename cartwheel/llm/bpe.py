@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ TOGETHER = 1000
 
 def pieces_of_word(word: str) -> list[str]:
     """The pieces of a word with the space in front of it."""
-    letters = word.rstrip(".,")
+    letters = word.rstrip(punctuation)
     if letters.isalpha():
         return [" " + letters, word[len(letters) :]] if len(letters) < len(word) else [" " + word]
     return PIECES.findall(" " + word)

@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -48,7 +49,7 @@ class Words:
     """Encodes texts word by word and remembers the words met so far.
 
     The tokenizer drops white space and never joins what stands on both sides of it, so a text's ids
-    are those of its words in a row. Plain words, letters with full stops or commas behind, are merged
+    are those of its words in a row. Plain words, letters with punctuation behind, are merged
     together in bulk; all others go through the tokenizer itself.
     """
 
@@ -70,7 +71,7 @@ class Words:
             self.known.clear()
         split = [[text] if any(c in text for c in KEPT_SEPARATORS) else text.split() for text in texts]
         new = list(set().union(*split) - self.known.keys())
-        letters = [w.rstrip(".,") for w in new]
+        letters = [w.rstrip(punctuation) for w in new]
         lower = [x.lower() for x in letters]
         plain = [x.isalpha() and len(x) == len(y) and "Σ" not in x and is_normalized("NFC", x) for x, y in zip(lower, letters)]
         parts = {p for ok, w, x, y in zip(plain, new, letters, lower) if ok for p in (y, w[len(x) :])}
