@@ -179,7 +179,9 @@ def trained(proposals: DataFrame, precision: float) -> Judge:
     Where it never does, nothing is accepted.
     """
     rows = proposals.groupBy("features", "fold").agg(F.count_if("right").alias("yes"), F.count_if(~F.col("right")).alias("no")).collect()
-    x = np.array([r["features"] for r in rows], int).reshape(len(rows), -1)
+    if not rows:
+        return Judge(0.0, [], float("inf"))
+    x = np.array([r["features"] for r in rows], int)
     fold, yes, no = (np.array([r[c] for r in rows]) for c in ("fold", "yes", "no"))
     first = fold == 0
     if not yes[first].sum() or not yes[~first].sum():

@@ -314,10 +314,9 @@ def repeated_ranges(documents: DataFrame, parts: int) -> DataFrame:
                     one, run = (keys[d], ties[d], place - base), runs.setdefault(p, {})
                     other = run.setdefault(what, one)
                     if other is not one:  # of equal suffixes here only the first travels on; the rest are repeats of it
-                        if one < other:
-                            run[what], one = one, other
                         if one != other:
-                            copies.append((one[0], one[1], one[2] - len(what[1]), one[2] - what[2] + LENGTH))
+                            run[what], (key, tie, at_) = min(one, other), max(one, other)
+                            copies.append((key, tie, at_ - len(what[1]), at_ - what[2] + LENGTH))
                     else:
                         held += len(what[0]) + 200
                 yield batch_of([(-1 - c[0] % parts, None, *c) for c in united(copies)], names, kinds)

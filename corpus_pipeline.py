@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import language, packing, personal_data, repeats, simhash
@@ -17,10 +17,21 @@ from cartwheel.llm.common import read_table
 from cartwheel.sources.storage import stage_table
 
 
+def with_row(documents: DataFrame) -> DataFrame:
+    """Id, text and the whole row as one column, so that no other column can clash with an operator's own."""
+    return documents.select("doc_id", "text", F.struct("*").alias("whole_row"))
+
+
+def rows_of(found: DataFrame, documents: DataFrame, text: Column | None = None) -> DataFrame:
+    """The rows that ``with_row`` packed; with a new text, if one is given, and its length in ``n_chars``."""
+    new = {} if text is None else {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*(new.get(c, F.col("whole_row").getField(c)).alias(c) for c in documents.columns))
+
+
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: null text and text without letters."""
-    known = language.identify(documents, language.fit(documents))
-    return known.where(F.col("lang_pred") != language.UNKNOWN).select(*documents.columns)
+    known = language.identify(with_row(documents), language.fit(documents))
+    return rows_of(known.where(F.col("lang_pred") != language.UNKNOWN), documents)
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -30,28 +41,27 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: s
     equal in both one stays.
     """
     identity = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("mark"))
-    rows = documents.withColumn("_identity", identity)
-    groups = simhash.near_duplicate_groups(rows, key="_identity")
-    first = groups.where("_identity = component_id").select(F.col("_identity.id").alias("_id"), F.col("_identity.mark").alias("_mark"))
-    kept = rows.select("*", F.col("_identity.id").alias("_id"), F.col("_identity.mark").alias("_mark")).join(first, ["_id", "_mark"], "left_semi")
-    copy = F.row_number().over(Window.partitionBy("_id", "_mark").orderBy("_id"))
-    return kept.withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
+    rows = with_row(documents).withColumn("identity", identity)
+    groups = simhash.near_duplicate_groups(rows, key="identity")
+    first = groups.where("identity = component_id").select("identity.id", "identity.mark")
+    kept = rows.select("whole_row", "identity.id", "identity.mark").join(first, ["id", "mark"], "left_semi")
+    copy = F.row_number().over(Window.partitionBy("id", "mark").orderBy("id"))
+    return rows_of(kept.withColumn("copy", copy).where("copy = 1"), documents)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; a character that a cut splits goes too."""
-    cut = repeats.without_repeats(documents)
+    cut = repeats.without_repeats(with_row(documents))
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     broken = (F.col("n_removed") > 0) & ~F.contains(F.col("text"), F.lit("�"))
-    cut = cut.withColumn("text", F.when(F.col("text").isNull(), None).when(broken, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    text = F.when(F.col("text").isNull(), None).when(broken, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
+    return rows_of(cut, documents, text)
 
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in angle brackets."""
-    found = personal_data.personal_spans(documents, carried=documents.columns)
-    found = found.withColumn("text", personal_data.redacted(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    found = personal_data.personal_spans(with_row(documents), carried=["whole_row"])
+    return rows_of(found, documents, personal_data.redacted(F.col("whole_row.text"), F.col("spans")))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
