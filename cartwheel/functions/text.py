@@ -81,5 +81,5 @@ def canonical_url(c: Column) -> Column:
     """
     no_scheme = F.regexp_replace(c, r"^https?://(www\.)?", "")
     before_query = F.split_part(no_scheme, F.lit("?"), F.lit(1))
-    trimmed = F.regexp_replace(before_query, r"(?s)(/+|\\.+)\z", "")
+    trimmed = F.regexp_replace(before_query, r"(?s)(?:\\.*|/+)\z", "")
     return F.lower(trimmed)

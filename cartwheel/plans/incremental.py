@@ -6,8 +6,11 @@ over a table that the same plan reads.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.functions.calendar import date_id
 from cartwheel.operators import dimensions as D
@@ -102,6 +105,9 @@ class IncrementalSales:
     the days delivered so far. Only the delivered days and the stored days holding a
     SKU whose current version changed are rewritten; a line keeps its sale_id across
     re-deliveries (matched on its event key, item position and repeat number).
+
+    Each load ends by recording which tables it stored. A loader opened on the same
+    location goes on from the last load that ended, so every day's run may be a new process.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -114,7 +120,31 @@ class IncrementalSales:
         self.devices: DataFrame | None = None
         self.current: DataFrame | None = None
         self.remaps: dict[str, DataFrame | None] = {}
+        self._paths: dict[str, str] = {}
         self._loaded = False
+        self._reopen()
+
+    def _reopen(self) -> None:
+        """Take up the state that the last finished load recorded, if there is one."""
+        record = "generation long, schema string, paths map<string, string>"
+        last = _read_or_empty(self.spark, f"{self.location}/loads", record).orderBy(F.desc("generation")).first()
+        if last is None:
+            return
+        self.generation, self._paths, self._loaded = last["generation"], dict(last["paths"]), True
+        self._schema = StructType.fromJson(json.loads(last["schema"]))
+        tables = {name: self.spark.read.parquet(path) for name, path in self._paths.items()}
+        self.users, self.devices, self.current = (tables[name] for name in ("dim_user", "dim_device", "current"))
+        self.remaps = {name: tables.get(f"remap_{name}") for name in ("dim_user", "dim_device")}
+
+    def _record(self) -> None:
+        row = [(self.generation, self._schema.json(), self._paths)]
+        record = self.spark.createDataFrame(row, "generation long, schema string, paths map<string, string>")
+        record.write.mode("append").parquet(f"{self.location}/loads")
+
+    def _keep(self, rows: DataFrame, name: str, file: str | None = None) -> DataFrame:
+        """Store a table of this load and remember where."""
+        self._paths[name] = self._path(file or name)
+        return replace_table(rows, self._paths[name])
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}-{self.generation}"
@@ -123,14 +153,15 @@ class IncrementalSales:
         fresh = D.with_hash_ids(new, keys, id_name)
         if stored is not None:
             fresh = stored.unionByName(fresh.join(stored.select(*keys), [stored[k].eqNullSafe(fresh[k]) for k in keys], "left_anti"))
-        table = replace_table(fresh, self._path(name))
+        table = self._keep(fresh, name)
         fixed = D.rekey_clashes(table, keys, id_name)
         if fixed is None:
             self.remaps[name] = None
+            self._paths.pop(f"remap_{name}", None)
             return table
         corrected, remap = fixed
-        self.remaps[name] = replace_table(remap, self._path(f"remap_{name}"))
-        return replace_table(corrected, self._path(f"{name}_rekeyed"))
+        self.remaps[name] = self._keep(remap, f"remap_{name}")
+        return self._keep(corrected, name, f"{name}_rekeyed")
 
     def load(self, flat_batch: DataFrame) -> DataFrame:
         """Load one batch of whole event dates; returns the stored fact (published columns)."""
@@ -151,7 +182,7 @@ class IncrementalSales:
             ["sku", "_from_us"],
             "product_id",
         )
-        current = replace_table(versions.filter("is_current").select("sku", "product_id"), self._path("current"))
+        current = self._keep(versions.filter("is_current").select("sku", "product_id"), "current")
         dims = {"dim_user": self.users, "dim_device": self.devices, "dim_product": versions}
         ids = IdResolver(dims, {"dim_user": self.remaps.get("dim_user"), "dim_device": self.remaps.get("dim_device")})
 
@@ -193,6 +224,7 @@ class IncrementalSales:
         _overwrite_days(staging, self.fact_path, rewrite, created=self._loaded)
         self.current = current
         self._loaded = True
+        self._record()
         return self.fact()
 
     def fact(self) -> DataFrame:
@@ -222,16 +254,7 @@ def _overwrite_days(rows: DataFrame, path: str, days: list[int], *, created: boo
     with no rows left are removed from the table, which this loader created itself.
     """
     spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("date_id").parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_id").parquet(path)
     written = {r[0] for r in rows.select("date_id").distinct().collect()}
     emptied = [d for d in days if d not in written]
     if emptied:

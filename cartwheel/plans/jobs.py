@@ -8,6 +8,8 @@ per input within a session (:func:`cartwheel.plans.warehouse.warehouse_for`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from cartwheel.plans import views as VIEWS
 from cartwheel.plans.warehouse import warehouse_for
 from cartwheel.sources import events as SRC
 from cartwheel.sources import storage as SRC_STORE
-from cartwheel.sources.events import read_table
-from cartwheel.sources.storage import materialize, new_table_path, stage_table
+from cartwheel.sources.events import read_event_shards, read_table
+from cartwheel.sources.storage import materialize, new_table_path, shared_root, stage_table
 
 
 def _wh(spark: SparkSession, data_dir: str):
@@ -48,6 +50,11 @@ def pivot_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide
 
 
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested export in flat form, 68 columns; shards may differ in columns."""
+    return FL.flatten_events(read_event_shards(spark, f"{data_dir.rstrip('/')}/shop_events.parquet"))
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat events cleaned into the staged form."""
     return ST.stage_events(read_table(spark, data_dir, "shop_events_flat"))
@@ -339,8 +346,11 @@ def _empty_sales(spark: SparkSession) -> DataFrame:
 
 
 def conversion_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of this input folder, which later sessions find again under the shared folder."""
     wh = _wh(spark, data_dir)
-    return materialize(R.conversion_by_country_month(wh), f"{wh.location}/snapshots/conversion_by_country_month")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = f"{shared_root(spark)}/cartwheel/snapshots/{source}/conversion_by_country_month"
+    return materialize(R.conversion_by_country_month(wh), path)
 
 
 def conversion_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:

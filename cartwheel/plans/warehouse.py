@@ -9,7 +9,6 @@ same build. ``warehouse_for`` keeps one build per input within a session.
 
 from __future__ import annotations
 
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -135,18 +134,15 @@ _BUILDS: dict[tuple, Warehouse] = {}
 
 
 def _signature(spark: SparkSession, path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        stamp = (st.st_size, st.st_mtime_ns) if os.path.isfile(path) else tuple(
-            (e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in sorted(os.scandir(path), key=lambda e: e.name)
-        )
-    except OSError:
-        stamp = ()
+    jvm = spark._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    stamp = tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
     try:
         app = spark.sparkContext.applicationId
     except Exception:  # sessions without a SparkContext handle
         app = spark.conf.get("spark.app.id", str(id(spark)))
-    return (app, os.path.abspath(path), stamp)
+    return (app, path, stamp)
 
 
 _BUILD_LOCK = threading.Lock()

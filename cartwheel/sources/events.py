@@ -46,22 +46,14 @@ def export_daily_shards(events: DataFrame, path: str, *, max_rows_per_file: int
     funnelled through one task. Returns what each shard holds after the write: rows
     and distinct non-null users per ``event_date``.
     """
-    spark = events.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            events.write.mode("overwrite")
-            .option("maxRecordsPerFile", max_rows_per_file)
-            .partitionBy("event_date")
-            .parquet(path)
-        )
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return shard_summary(spark, path)
+    (
+        events.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_rows_per_file)
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+    return shard_summary(events.sparkSession, path)
 
 
 def read_daily_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -46,10 +46,13 @@ def replace_table(df: DataFrame, path: str, *, partition_by: list[str] | None =
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` only when nothing is stored there yet; return the stored snapshot."""
+    """Store ``df`` at ``path`` only when no finished snapshot is there yet; return the stored one.
+
+    What a write that died has left is replaced.
+    """
     spark = df.sparkSession
     if not _exists(spark, path):
-        df.write.mode("ignore").parquet(path)
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -122,17 +122,8 @@ class StateStore:
 
     def publish_days(self, df: DataFrame, days: list) -> None:
         """Replace only the listed day partitions of the stored result (dynamic overwrite)."""
-        spark = self.spark
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key, None)
-        spark.conf.set(key, "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy("date_id").parquet(f"{self.location}/result")
-        finally:
-            if previous is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, previous)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("date_id").parquet(f"{self.location}/result")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/result")

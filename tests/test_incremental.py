@@ -83,3 +83,19 @@ def test_merges_are_idempotent(spark, small_dir):
         if "page_title" not in stored.columns:
             assert prior <= {tuple(r) for r in once.collect()}
         once.unpersist()
+
+
+def test_a_new_loader_goes_on_where_the_last_one_ended(spark, small_dir):
+    flat = spark.read.parquet(f"{small_dir}/shop_events_flat.parquet")
+    dates = event_dates(flat)
+    half = len(dates) // 2
+    location = INC.IncrementalSales(spark).location
+    first = INC.IncrementalSales(spark, location).load(flat.filter(F.col("event_date").isin(dates[:half])))
+    ids = {r["sale_id"] for r in first.select("sale_id").collect()}
+    INC.IncrementalSales(spark, location).load(flat.filter(F.col("event_date").isin(dates[half:])))
+    fact = INC.IncrementalSales(spark, location).fact()
+    full = warehouse_for(spark, small_dir).fact_sales
+    cols = [c for c in full.columns if c != "sale_id"]
+    assert sorted(map(tuple, fact.select(*cols).collect()), key=str) == sorted(map(tuple, full.select(*cols).collect()), key=str)
+    now = [r["sale_id"] for r in fact.select("sale_id").collect()]
+    assert ids and ids <= set(now) and len(set(now)) == len(now)

@@ -3,7 +3,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from cartwheel.plans import jobs
-from cartwheel.sources.events import export_daily_shards, read_daily_shards
+from cartwheel.functions.text import canonical_url
+from cartwheel.operators.flatten import flatten_events
+from cartwheel.sources.events import export_daily_shards, read_daily_shards, read_event_shards
 from cartwheel.sources.storage import materialize, new_table_path
 
 
@@ -41,3 +43,32 @@ def test_register_views_exposes_every_relation(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM fact_sales").first()[0] == counts["fact_sales"]
     again = {r["view_name"]: r["rows"] for r in jobs.register_views(spark, small_dir).collect()}
     assert again == counts
+
+
+def test_materialize_replaces_what_a_dead_write_left(spark):
+    path = new_table_path(spark, "snap-dead")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    assert materialize(spark.range(10), path).count() == 10
+    assert materialize(spark.range(2), path).count() == 10
+
+
+def test_urls_are_cut_from_a_backslash(spark):
+    rows = spark.createDataFrame([("https://www.A.com\\",), ("a.com\\x/y",), ("http://a.com//?q=1",)], "u string")
+    assert [r[0] for r in rows.select(canonical_url(F.col("u"))).collect()] == ["a.com", "a.com", "a.com"]
+
+
+def test_shards_of_differing_columns_flatten_to_the_standard_columns(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/shop_events.parquet")
+    days = sorted(r[0] for r in raw.select("event_date").distinct().collect())[:2]
+    path = new_table_path(spark, "differing-shards")
+    raw.where(F.col("event_date") == days[0]).drop("ecommerce").write.parquet(f"{path}/a")
+    raw.where(F.col("event_date") == days[1]).write.parquet(f"{path}/b")
+    flat = flatten_events(read_event_shards(spark, [f"{path}/a", f"{path}/b"]))
+    assert len(flat.columns) == 68
+    kept = ("add_to_cart", "purchase", "begin_checkout", "session_start", "first_visit", "view_item")
+    assert flat.count() == raw.where(F.col("event_date").isin(days) & F.col("event_name").isin(*kept)).distinct().count()
+    old = flat.where(F.col("event_date") == days[0])
+    assert old.count() and old.where("ecommerce_transaction_id IS NOT NULL").count() == 0
+    source = {(r[0], r[1]): r[2] for r in raw.select("user_pseudo_id", "event_timestamp", "device.category").collect()}
+    for r in flat.select("user_pseudo_id", "event_timestamp", "device_category").limit(50).collect():
+        assert source[r[0], r[1]] == r[2]

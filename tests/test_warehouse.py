@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,16 @@ def test_user_events_of_busiest_user(spark, small_dir, wh):
     key = Q.busiest_user_key(wh)
     uid = wh.dim_user.filter(F.col("user_key") == key).first()["user_id"]
     assert rows.count() == wh.fact_events.filter(F.col("user_id") == uid).count() > 0
+
+
+def test_checks_find_planted_faults(wh):
+    user = wh.dim_user.limit(1)
+    faulty = replace(
+        wh,
+        dim_user=wh.dim_user.unionByName(user).unionByName(user.withColumn("user_key", F.lit(None).cast("string"))),
+        fact_sales=wh.fact_sales.unionByName(wh.fact_sales.limit(1).withColumn("product_id", F.lit(-5).cast("long"))),
+    )
+    assert [tuple(r) for r in Q.warehouse_duplicate_keys(faulty).collect()] == [("dim_user.user_key", user.first()["user_key"], 2)]
+    assert [tuple(r) for r in Q.warehouse_orphan_keys(faulty).collect()] == [("fact_sales.product_id", -5, 1)]
+    found = {r[0]: r[1] for r in Q.required_fields(["event_date"], faulty).collect()}
+    assert found["event_params_present"] == 1 and found["dim_user.user_key"] == 1 and found["dim_date.date"] == 0
