@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.text import normalize_order_id
 from cartwheel.operators.dimensions import DEVICE_ATTRS
 from cartwheel.plans.warehouse import Warehouse
 
@@ -166,3 +167,30 @@ def event_key_conflicts(raw: DataFrame) -> DataFrame:
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("variants"),
     )
+
+
+def reconcile_order_revenue(flat: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each order's total in the sales fact against the revenue that its purchase events report.
+
+    Orders that agree are listed too, with difference 0; a side without any amount counts as 0 there.
+    Reported values are rounded to six decimals; those that are no finite number are left out.
+    """
+    money = "decimal(38,6)"
+    revenue = F.col("ecommerce_purchase_revenue").cast("double")
+    finite = F.when(~F.isnan(revenue) & (F.abs(revenue) < F.lit(float("inf"))), revenue)
+    reported = (
+        flat.where(F.col("event_name") == "purchase")
+        .groupBy(normalize_order_id(F.col("transaction_id").cast("string")).alias("order_id"))
+        .agg(F.count("*").alias("purchases"), F.sum(finite.try_cast(money)).cast(money).alias("reported_total"))
+        .where(F.col("order_id").isNotNull())
+    )
+    sold = sales.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("amount").cast(money).alias("sales_total"))
+    zero = F.lit(0).cast(money)
+    return reported.join(sold, "order_id", "left").select(
+        "order_id",
+        "purchases",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        "sales_total",
+        "reported_total",
+        (F.coalesce("sales_total", zero) - F.coalesce("reported_total", zero)).cast(money).alias("difference"),
+    )

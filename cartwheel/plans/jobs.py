@@ -18,6 +18,7 @@ from cartwheel.operators import flatten as FL
 from cartwheel.operators import quality as Q
 from cartwheel.operators import reports as R
 from cartwheel.operators import staging as ST
+from cartwheel.operators import visits as V
 from cartwheel.operators import approx as AP
 from cartwheel.operators import dimensions as D
 from cartwheel.plans import incremental as INC
@@ -216,6 +217,26 @@ def session_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.session_engagement(read_table(spark, data_dir, "shop_events_flat"))
 
 
+def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit of the raw events, with its span, source, pages, activity and revenue."""
+    return V.build_sessions(read_table(spark, data_dir, "shop_events"))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of browsers first seen in a week that come back in each later week."""
+    return V.weekly_retention(read_table(spark, data_dir, "shop_events"))
+
+
+def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the source that first brought its buyer and the last one before it."""
+    return V.attribute_purchases(ST.stage_events(read_table(spark, data_dir, "shop_events_flat")))
+
+
+def reconcile_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals of the sales fact against the revenue that the shop reported."""
+    return Q.reconcile_order_revenue(read_table(spark, data_dir, "shop_events_flat"), _wh(spark, data_dir).fact_sales)
+
+
 def conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.conversion_by_country(_wh(spark, data_dir))
 
