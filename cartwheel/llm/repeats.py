@@ -24,8 +24,10 @@ from cartwheel.llm.common import blocks, extended, read_table, utf8
 LENGTH = 100
 ANCHOR = 24
 PLACE_BITS = 24
-#: Bytes of text whose windows are anchored at once.
+#: Bytes of text whose anchors are gathered or sorted at once.
 AT_ONCE = 1 << 22
+#: Bytes of text whose windows are hashed at once, few enough that the temporaries stay in cache.
+HASHED_AT_ONCE = 1 << 18
 #: Key that stands for a null one: the least.
 NULL_KEY = -(2**63)
 
@@ -61,8 +63,8 @@ class Anchors:
 def anchors(raw: np.ndarray, at: np.ndarray) -> Anchors:
     """The anchors of all windows of ``LENGTH`` bytes that lie within one document (``at``: their offsets)."""
     found = []
-    for begin in range(0, max(len(raw) - LENGTH + 1, 0), AT_ONCE):
-        part = raw[begin : begin + AT_ONCE + LENGTH - 1]
+    for begin in range(0, max(len(raw) - LENGTH + 1, 0), HASHED_AT_ONCE):
+        part = raw[begin : begin + HASHED_AT_ONCE + LENGTH - 1]
         hashes = gram_hashes(part)
         places = np.arange(len(hashes), dtype=np.uint64)
         least, size, wanted = hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | places, 1, LENGTH - ANCHOR + 1

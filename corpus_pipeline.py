@@ -51,7 +51,8 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: s
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; a character that a cut splits goes too."""
-    cut = repeats.without_repeats(with_row(documents))
+    others = F.struct(*(c for c in documents.columns if c != "text")).alias("whole_row")
+    cut = repeats.without_repeats(documents.select("doc_id", "text", others))
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     broken = (F.col("n_removed") > 0) & ~F.contains(F.col("text"), F.lit("�"))
     text = F.when(F.col("text").isNull(), None).when(broken, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
