@@ -45,13 +45,15 @@ def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int, total: str | None = None) -> DataFrame:
     """About ``per_label`` rows of each label value (all, where fewer), chosen by a hash of ``key``.
 
     The sample serves to fit a classifier; its expected size is bounded whatever the input's size. The
-    shares are broadcast: one short row for each label that the classifier tells apart.
+    shares are broadcast: one short row for each label that the classifier tells apart. A column named
+    ``total``, if given, tells how many rows the label has in all.
     """
-    shares = rows.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(per_label)) / F.count("*")).alias("_share"))
+    counts = [F.count("*").alias(total)] if total else []
+    shares = rows.groupBy(label).agg(F.least(F.lit(1.0), F.lit(float(per_label)) / F.count("*")).alias("_share"), *counts)
     draw = (F.xxhash64(F.lit("sample"), F.col(key)) % 1_000_003 + 1_000_003) % 1_000_003 / F.lit(1_000_003.0)
     return rows.join(F.broadcast(shares), label).where(draw < F.col("_share")).drop("_share")
 

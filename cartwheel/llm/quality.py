@@ -73,22 +73,24 @@ def evidence(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones((len(x), 1)), x, np.abs(x[:, :1]), x**2, x[:, [0, 0, 1]] * x[:, [1, 2, 2]], x[:, 1:2] ** 3], axis=1)
 
 
-def calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with a small ridge penalty.
+def calibrated(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a small ridge penalty; each row counts as often as ``counts`` says.
 
     Each step uses the largest curvature that the loss can have, so the loss never rises.
     """
     w, ridge = np.zeros(x.shape[1]), 0.1 * np.eye(x.shape[1])
-    step = np.linalg.inv(x.T @ x / 4 + ridge)
+    counted = x.T * counts
+    step = np.linalg.inv(counted @ x / 4 + ridge)
     for _ in range(1000):
-        w = w + step @ (x.T @ (y - 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))) - ridge @ w)
+        w = w + step @ (counted @ (y - 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))) - ridge @ w)
     return w
 
 
 def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: str = "doc_id", examples: int = 400, calibration: int = 4000) -> QualityModel:
     """Build dictionaries from about ``examples`` texts of each label (1 good, 0 bad) and calibrate on other labelled texts.
 
-    Calibration uses about ``calibration`` texts of each label. Without rows of both labels every score is one half.
+    Calibration uses about ``calibration`` texts of each label, weighted so that the labels keep the ratio they
+    have among all rows: scores don't depend on how many rows there are. Without rows of both labels every score is one half.
     """
     rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key"))
     rows = rows.where("label IN (0, 1)")
@@ -101,12 +103,13 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: s
         sizes = Sizes(good, bad)
         for batch in batches:
             columns = [pa.array(x) for x in sizes.of(batch.column("text")).T]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), *columns], ["label", "length", "good", "bad"])
+            yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("total"), *columns], ["label", "total", "length", "good", "bad"])
 
-    rest = labelled_sample(rows.where(~building), "label", "key", calibration).select("text", "label")
-    table = rest.mapInArrow(measure, "label int, length long, good long, bad long").toPandas()
+    rest = labelled_sample(rows.where(~building), "label", "key", calibration, "total").select("text", "label", "total")
+    table = rest.mapInArrow(measure, "label int, total long, length long, good long, bad long").toPandas()
     x, y = evidence(table[["length", "good", "bad"]].to_numpy()), table["label"].to_numpy().astype(float)
-    return QualityModel(good, bad, calibrated(x, y) if len(set(y)) == 2 else np.zeros(x.shape[1]))
+    counts = (table["total"] / table.groupby("label")["total"].transform("size")).to_numpy(float)
+    return QualityModel(good, bad, calibrated(x, y, counts / counts.mean()) if len(set(y)) == 2 else np.zeros(x.shape[1]))
 
 
 def score(documents: DataFrame, model: QualityModel, *, text: str = "text", threshold: float = 0.7) -> DataFrame:
