@@ -6,6 +6,9 @@ occur once can't lie in a repeat and are dropped first. The other suffixes are s
 front-coded (shared prefix length and the rest) and exchanged by anchor; a loser tree merges the runs
 and never compares a prefix again that is known to be shared. The prefix lengths between neighbours
 then tell which windows are equal, and all but the first of each are marked.
+
+An anchor that very many documents share would bring all their suffixes together. Windows with such an anchor
+are exchanged by a 128-bit hash of the whole window instead, each one once from every task.
 """
 
 from __future__ import annotations
@@ -28,20 +31,26 @@ PLACE_BITS = 24
 AT_ONCE = 1 << 22
 #: Bytes of text whose windows are hashed at once, few enough that the temporaries stay in cache.
 HASHED_AT_ONCE = 1 << 18
+#: Documents, about, from which common anchors are told, and how often one must stand there at least.
+SAMPLE, OFTEN = 4000, 16
+#: Windows at common anchors that a task gathers before it sends them on.
+WINDOWS_HELD = 1 << 19
+#: A window by the hash of its bytes: where it starts in which document.
+WINDOW = np.dtype([("hash", "<u8"), ("check", "<u8"), ("key", "<i8"), ("start", "<i8"), ("tie", "<i4")])
 #: Key that stands for a null one: the least.
 NULL_KEY = -(2**63)
 
 
-def gram_hashes(raw: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``ANCHOR`` bytes that start at each place."""
-    h, factor, size, parts = raw.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1, {}
-    while size <= ANCHOR:
+def gram_hashes(raw: np.ndarray, length: int = ANCHOR, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes that start at each place."""
+    h, size, parts = raw.astype(np.uint64) + np.uint64(1), 1, {}
+    while size <= length:
         parts[size] = h, factor
         h = h[:-size] * np.uint64(factor) + h[size:] if len(h) > size else h[:0]
         factor, size = factor * factor % 2**64, 2 * size
-    n, total, at = len(raw) - ANCHOR + 1, np.zeros(max(len(raw) - ANCHOR + 1, 0), np.uint64), 0
+    n, total, at = len(raw) - length + 1, np.zeros(max(len(raw) - length + 1, 0), np.uint64), 0
     for size in sorted(parts, reverse=True):
-        if at + size <= ANCHOR and n > 0:
+        if at + size <= length and n > 0:
             total = total * np.uint64(parts[size][1]) + parts[size][0][at : at + n]
             at += size
     total ^= total >> np.uint64(29)
@@ -95,8 +104,63 @@ def unpacked(content: bytes) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.uint64)
 
 
-def repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
-    """``key`` and ``grams``: packed hashes of the document's anchors that occur more than once in the corpus."""
+def common_anchors(documents: DataFrame, parts: int) -> np.ndarray:
+    """Hashes of anchors so common that one alone would fill a part of ``parts``, judged from a sample of documents."""
+    share = SAMPLE / max(documents.count(), 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, at = utf8(batch.column("text"))
+            for i, j in blocks(at, AT_ONCE):
+                gram, n = np.unique(anchors(raw[at[i] : at[j]], at[i : j + 1] - at[i]).gram.astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(gram, -1)), pa.array(np.append(n, n.sum()))], ["gram", "n"])
+
+    drawn = documents.where(F.pmod(F.xxhash64("key"), F.lit(1_000_003)) < share * 1_000_003)
+    table = drawn.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= OFTEN).toArrow()
+    gram, n = table.column("gram").to_numpy(), table.column("n").to_numpy()  # -1 stands for all anchors
+    return np.sort(gram[(gram >= 0) & (n * parts > n[gram < 0].sum())]).astype(np.uint64)
+
+
+def hashed_windows(raw: np.ndarray, at: np.ndarray, found: Anchors, keys: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """All windows of some anchors of a block, as ``WINDOW`` rows."""
+    size = found.last - found.first + 1
+    start = np.arange(size.sum()) + np.repeat(found.first - np.cumsum(size) + size, size)
+    row, windows = np.repeat(found.row, size), np.zeros(len(start), WINDOW)
+    for begin in range(0, len(raw), HASHED_AT_ONCE):
+        i, j = np.searchsorted(start, [begin, begin + HASHED_AT_ONCE])
+        if i < j:
+            part = raw[begin : begin + HASHED_AT_ONCE + LENGTH - 1]
+            for name, factor in (("hash", 0xD6E8FEB86659FD93), ("check", 0xA0761D6478BD642F)):
+                windows[name][i:j] = gram_hashes(part, LENGTH, factor)[start[i:j] - begin]
+    windows["key"], windows["tie"], windows["start"] = keys[row], ties[row], start - at[row]
+    return windows
+
+
+def told_apart(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each set of equal windows, by hash, and all windows that stand after an equal one."""
+    windows = windows[np.lexsort([windows[c] for c in ("start", "tie", "key", "check", "hash")])]
+    new = np.ones(len(windows), bool)
+    new[1:] = (windows["hash"][1:] != windows["hash"][:-1]) | (windows["check"][1:] != windows["check"][:-1])
+    firsts = windows[new]
+    own = firsts[np.cumsum(new) - 1]
+    return firsts, windows[(windows["key"] != own["key"]) | (windows["tie"] != own["tie"]) | (windows["start"] != own["start"])]
+
+
+def covered(windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys, ties and byte ranges that some windows cover; those that touch make one range."""
+    windows = windows[np.lexsort([windows[c] for c in ("start", "tie", "key")])]
+    key, tie, start = windows["key"], windows["tie"], windows["start"]
+    new = np.ones(len(windows) + 1, bool)
+    new[1:-1] = (key[1:] != key[:-1]) | (tie[1:] != tie[:-1]) | (start[1:] - start[:-1] > LENGTH)
+    first, last = new[:-1], new[1:]
+    return key[first], tie[first], start[first], start[last] + LENGTH
+
+
+def repeated_anchors(documents: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
+    """``key`` and ``grams``: packed hashes of the document's anchors that occur more than once in the corpus.
+
+    Those in ``common`` are known to, and aren't brought together.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,12 +168,12 @@ def repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
             keys = batch.column("key").to_numpy()
             for i, j in blocks(at, AT_ONCE):
                 found = anchors(raw[at[i] : at[j]], at[i : j + 1] - at[i])
-                order = np.lexsort((found.row, found.gram, found.gram % np.uint64(parts)))
-                gram, row = found.gram[order], found.row[order]
+                part = (np.where(np.isin(found.gram, common), found.row.astype(np.uint64), found.gram) % np.uint64(parts)).astype(np.int32)
+                order = np.lexsort((found.row, found.gram, part))
+                gram, row, part = found.gram[order], found.row[order], part[order]
                 third = np.zeros(len(gram), bool)  # two of a document tell that an anchor repeats
                 third[2:] = (gram[2:] == gram[:-2]) & (row[2:] == row[:-2])
-                gram, row = gram[~third], row[~third]
-                part = (gram % np.uint64(parts)).astype(np.int32)
+                gram, row, part = gram[~third], row[~third], part[~third]
                 cut = np.append(0, np.flatnonzero(np.diff(part)) + 1) if len(part) else np.zeros(0, np.int64)
                 ends = np.append(cut[1:], len(part))
                 rows = [(part[a], packed(gram[a:b]), row[a:b].astype("<u2").tobytes(), keys[i:j].tobytes()) for a, b in zip(cut, ends)]
@@ -124,7 +188,7 @@ def repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
         order = np.argsort(gram, kind="stable")
         gram, key = gram[order], key[order]
         same = gram[1:] == gram[:-1]
-        again = np.append(same, False) | np.append(False, same)
+        again = np.append(same, False) | np.append(False, same) | np.isin(gram, common)
         gram, key = gram[again], key[again]
         order = np.argsort(key, kind="stable")
         gram, key = gram[order], key[order]
@@ -291,15 +355,19 @@ def united(ranges: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int,
     return found
 
 
-def repeated_ranges(documents: DataFrame, parts: int) -> DataFrame:
-    """Byte ranges (``start`` to ``end``) of every document, by ``key`` and ``tie``, that stand earlier in the corpus."""
-    wanted = repeated_anchors(documents.select("key", "text"), parts).groupBy("key").agg(F.collect_list("grams").alias("grams"))
-    kinds = [pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-    names = ["part", "run", "key", "tie", "start", "end"]
+#: What tasks exchange, with types: suffix runs and hashed windows for a part, or ranges found already.
+EXCHANGED = {"part": pa.int32(), "run": pa.binary(), "windows": pa.binary(), "key": pa.int64(), "tie": pa.int32(), "start": pa.int64(), "end": pa.int64()}
+
+
+def dealt(documents: DataFrame, parts: int) -> DataFrame:
+    """Suffixes at repeated anchors, and windows at common ones, by the part in which equal ones meet."""
+    common = common_anchors(documents.select("key", "text"), parts)
+    wanted = repeated_anchors(documents.select("key", "text"), parts, common).groupBy("key").agg(F.collect_list("grams").alias("grams"))
+    names, kinds = list(EXCHANGED), list(EXCHANGED.values())
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[int, dict[tuple[bytes, bytes, int], tuple[int, int, int]]] = {}
-        held = 0
+        held, windows = 0, []
         for batch in batches:
             raw, at = utf8(batch.column("text"))
             keys, ties, lists = batch.column("key").to_pylist(), batch.column("tie").to_pylist(), batch.column("grams").to_pylist()
@@ -308,6 +376,15 @@ def repeated_ranges(documents: DataFrame, parts: int) -> DataFrame:
                 found = anchors(raw[at[i] : at[j]], at[i : j + 1] - at[i])
                 known = np.concatenate([unpacked(b"".join(lists[d])) | np.uint64((d - i) << 48) for d in range(i, j)])
                 chosen = np.flatnonzero(np.isin(found.gram | found.row.astype(np.uint64) << np.uint64(48), known))
+                shared = np.isin(found.gram[chosen], common)
+                for begin in range(0, int(shared.sum()), WINDOWS_HELD // LENGTH):
+                    some = chosen[shared][begin : begin + WINDOWS_HELD // LENGTH]
+                    often = Anchors(*(x[some] for x in (found.place, found.first, found.last, found.row, found.gram)))
+                    windows.append(hashed_windows(raw[at[i] : at[j]], at[i : j + 1] - at[i], often, np.array(keys[i:j]), np.array(ties[i:j])))
+                    if sum(map(len, windows)) > WINDOWS_HELD:
+                        yield from by_hash(windows)
+                        windows = []
+                chosen = chosen[~shared]
                 part = (found.gram[chosen] % np.uint64(parts)).astype(np.int64).tolist()
                 rows = (found.row[chosen] + i).tolist()
                 for p, d, place, first, last in zip(part, rows, *(x[chosen].tolist() for x in (found.place, found.first, found.last))):
@@ -321,23 +398,45 @@ def repeated_ranges(documents: DataFrame, parts: int) -> DataFrame:
                             copies.append((key, tie, at_ - len(what[1]), at_ - what[2] + LENGTH))
                     else:
                         held += len(what[0]) + 200
-                yield batch_of([(-1 - c[0] % parts, None, *c) for c in united(copies)], names, kinds)
+                yield batch_of([(-1 - c[0] % parts, None, None, *c) for c in united(copies)], names, kinds)
                 if held > 64 << 20:
-                    yield batch_of([(p, coded(run), None, None, None, None) for p, run in runs.items()], names, kinds)
+                    yield batch_of([(p, coded(run), None, None, None, None, None) for p, run in runs.items()], names, kinds)
                     runs, held = {}, 0
-        yield batch_of([(p, coded(run), None, None, None, None) for p, run in runs.items()], names, kinds)
+        yield batch_of([(p, coded(run), None, None, None, None, None) for p, run in runs.items()], names, kinds)
+        if windows:
+            yield from by_hash(windows)
+
+    def by_hash(windows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Of equal windows only the first travels on; the rest are repeats of it."""
+        firsts, again = told_apart(np.concatenate(windows))
+        ranges = zip(*(x.tolist() for x in covered(again)))
+        yield batch_of([(-1 - c[0] % parts, None, None, *c) for c in ranges], names, kinds)
+        part = (firsts["hash"] % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        ends = np.cumsum(np.bincount(part, minlength=parts))
+        rows = [(p, None, firsts[order[a:b]].tobytes(), None, None, None, None) for p, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+        yield batch_of(rows, names, kinds)
 
     def coded(run: dict[tuple[bytes, bytes, int], tuple[int, int, int]]) -> bytes:
         return front_coded([(*what, *one) for what, one in sorted(run.items())])
 
-    def find(table: pa.Table) -> pa.Table:
-        runs = [r for r in table.column("run").to_pylist() if r is not None]
-        if not runs:
-            return table.select(names[2:])
-        return pa.table([pa.array(x, t) for x, t in zip(repeats_in(runs), kinds[2:])], names[2:])
+    return documents.join(wanted, "key").mapInArrow(sort, "part int, run binary, windows binary, key long, tie int, start long, end long")
+
 
-    sorted_ = documents.join(wanted, "key").mapInArrow(sort, "part int, run binary, key long, tie int, start long, end long")
-    return sorted_.groupBy("part").applyInArrow(find, "key long, tie int, start long, end long")
+def repeated_ranges(documents: DataFrame, parts: int) -> DataFrame:
+    """Byte ranges (``start`` to ``end``) of every document, by ``key`` and ``tie``, that stand earlier in the corpus."""
+    names = ["key", "tie", "start", "end"]
+
+    def find(table: pa.Table) -> pa.Table:
+        runs, windows = ([x for x in table.column(c).to_pylist() if x is not None] for c in ("run", "windows"))
+        found = [repeats_in(runs)] if runs else []
+        if windows:
+            found.append(covered(told_apart(np.concatenate([np.frombuffer(w, WINDOW) for w in windows]))[1]))
+        if not found:
+            return table.select(names)
+        return pa.concat_tables([pa.table([pa.array(x, EXCHANGED[c]) for x, c in zip(f, names)], names) for f in found])
+
+    return dealt(documents, parts).groupBy("part").applyInArrow(find, "key long, tie int, start long, end long")
 
 
 def without_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
