@@ -2,7 +2,9 @@
 
 Four strict patterns with checks give sure spans. Broad generators propose anything that looks like
 a number or an address, overlaps included; boosted decision trees judge the proposals by their format and
-surroundings, and those above a calibrated threshold are added to the sure spans.
+edges, and those above a calibrated threshold are added to the sure spans. The trees learn from proposals
+that a sure span, an announcing word or their own format tells right or wrong, and judge the others. They don't see the
+announcing words, so a format that is often announced is found without one too.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ PATTERNS = {
 GENERATORS = {
     "grouped": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|(?<![0-9])[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
     "compact": r"(?<![0-9])[0-9]{7,}+",
-    "address": r"(?:\G|(?<![^\s@]))[^\s@]++ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "address": r"(?:\G|(?<![^\s@()<>\[\]:;,\"\\]))[^\s@()<>\[\]:;,\"\\]++ ?(?:@|[(\[](?i:at)[)\]]) ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
 }
 #: Words that announce personal data, in the languages of the corpus.
 HINTS = r"(?i)\b(?:tel|phone|call|fax|mobile|card|visa|mail|contact|telefon|karte|carte|tarjeta|correo)\W*$"
@@ -61,7 +63,7 @@ def found(text: Column, pattern: str, sign: str) -> Column:
 
 SPANS = "array<struct<start: int, end: int, value: string, before: string, after: string>>"
 #: What a text must hold to have a match of each pattern or generator.
-SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]", "grouped": "[0-9]{3}[ .-][0-9]{3}", "compact": "[0-9]{7}", "address": r"@|[(\[]at[)\]]"}
+SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]", "grouped": "[0-9]{3}[ .-][0-9]{3}", "compact": "[0-9]{7}", "address": r"@|[(\[](?i:at)[)\]]"}
 
 
 def small(part: Column) -> Column:
@@ -102,10 +104,24 @@ def features(kind: str, span: Column) -> Column:
         F.when((dots == 3) & value.rlike(r"^[0-9.]+$"), F.forall(F.split(value, r"\."), small).cast("int")).otherwise(F.lit(2)),
         edge(F.right(span["before"], F.lit(1))),
         edge(span["after"]),
-        span["before"].rlike(HINTS).cast("int"),
+        value.rlike(r"^[0-9]{1,3}([ .][0-9]{3})+$").cast("int"),
     )
 
 
+def told(proposal: Column, sure: Column) -> Column:
+    """True for a proposal known to be right, false for one known to be wrong, null where nothing tells.
+
+    Right: a sure span overlaps it, an announcing word stands before a sound format, or the at sign is spelt out
+    in brackets. Wrong: a number inside a word or of a length that no phone or card has, and, unannounced, a bare run
+    of digits or a count with its thousands apart.
+    """
+    kind, size, _, _, plus, luhn, _, before, after, thousands = (F.get(proposal["features"], F.lit(i)) for i in range(10))
+    address = kind == list(GENERATORS).index("address")
+    sound = address | (before < 2) & (after < 2) & (size.between(7, 12) | (luhn == 1))
+    bare = (kind == list(GENERATORS).index("compact")) & (plus == 0) | (thousands == 1)
+    return F.when(sure | sound & proposal["announced"] | address & proposal["bracketed"], True).when(~sound | bare, False)
+
+
 @dataclass(frozen=True)
 class Judge:
     """Boosted trees of depth two over the features, their start value and the least accepted sum."""
@@ -134,7 +150,7 @@ def boosted(x: np.ndarray, yes: np.ndarray, no: np.ndarray, rounds: int = 30, ra
     def leaf(rows: np.ndarray) -> float:
         p = 1 / (1 + np.exp(-total[rows]))
         n = (yes + no)[rows]
-        return float(rate * (yes[rows] - n * p).sum() / ((n * p * (1 - p)).sum() + 1))
+        return float(rate * np.clip((yes[rows] - n * p).sum() / ((n * p * (1 - p)).sum() + 1), -2, 2))  # sure rows have no curvature to slow a step
 
     def split(rows: np.ndarray) -> tuple[int, int]:
         p = 1 / (1 + np.exp(-total[rows]))
@@ -173,12 +189,13 @@ def summed(x: np.ndarray, start: float, trees: list) -> np.ndarray:
 def trained(proposals: DataFrame, precision: float) -> Judge:
     """Fit the trees to half of all proposals and set the threshold on the other half.
 
-    A proposal counts as right when a sure span overlaps it. Only counts of equal features reach the
+    ``right`` tells right proposals from wrong ones; those where it is null take no part. Only counts of equal features reach the
     driver: as many rows at most as the features have combinations. On the other half the share of right
-    ones is made to fall with the trees' sum; the threshold is the least sum where it reaches ``precision``.
+    ones is made to fall with the trees' sum; the threshold lies halfway between the least sum where it reaches
+    ``precision`` and the next lower one, as proposals that nothing tells may fall between.
     Where it never does, nothing is accepted.
     """
-    rows = proposals.groupBy("features", "fold").agg(F.count_if("right").alias("yes"), F.count_if(~F.col("right")).alias("no")).collect()
+    rows = proposals.where("right IS NOT NULL").groupBy("features", "fold").agg(F.count_if("right").alias("yes"), F.count_if(~F.col("right")).alias("no")).collect()
     if not rows:
         return Judge(0.0, [], float("inf"))
     x = np.array([r["features"] for r in rows], int)
@@ -196,7 +213,10 @@ def trained(proposals: DataFrame, precision: float) -> Judge:
             value_, right, all_ = levels.pop()
             levels[-1] = [value_, levels[-1][1] + right, levels[-1][2] + all_]
     good = [value for value, right, all_ in levels if right >= precision * all_]
-    return Judge(start, trees, float(min(good)) - 1e-9 if good else float("inf"))
+    if not good:
+        return Judge(start, trees, float("inf"))
+    least = float(min(good))
+    return Judge(start, trees, (least + float(max(total[total < least], default=least - 1e-9))) / 2)
 
 
 def overlaps(a: Column, b: Column) -> Column:
@@ -207,7 +227,7 @@ def overlaps(a: Column, b: Column) -> Column:
 def kind_of(span: Column) -> Column:
     """The kind that an accepted proposal's format suggests."""
     value = span["value"]
-    return F.when(value.rlike("@|at[)\\]]"), "email").when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip").when(
+    return F.when(value.rlike(SIGNS["address"]), "email").when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip").when(
         F.length(digits(value)) >= 13, "card").otherwise("phone")
 
 
@@ -229,13 +249,14 @@ def personal_spans(documents: DataFrame, *, text: str = "text", carried: Sequenc
         return F.transform(F.filter(f"_{kind}", lambda s: CHECKS[kind](s["value"])), lambda s: named(kind, s))
 
     def proposed(kind: str) -> Column:
-        return F.transform(f"_{kind}", lambda s: F.struct(named(kind_of(s), s).alias("span"), features(kind, s).alias("features")))
+        return F.transform(f"_{kind}", lambda s: F.struct(named(kind_of(s), s).alias("span"), features(kind, s).alias("features"), s["value"].rlike(r"[(\[](?i:at)[)\]]").alias("bracketed"), s["before"].rlike(HINTS).alias("announced")))
 
     sure, proposals = F.concat(*map(checked, order)), F.concat(*map(proposed, GENERATORS))
     rows = stage_table(raw.select(*carried, F.array_sort(sure).alias("base"), proposals.alias("proposals")), "personal-data")
-    judged = F.transform("proposals", lambda p: F.struct(p["features"].alias("features"), F.exists("base", lambda b: overlaps(b, p["span"])).alias("right"), F.pmod(F.xxhash64(p["span"]), F.lit(FOLDS)).alias("fold")))
+    judged = F.transform("proposals", lambda p: F.struct(p["features"].alias("features"), told(p, F.exists("base", lambda b: overlaps(b, p["span"]))).alias("right"), F.pmod(F.xxhash64(p["span"]), F.lit(FOLDS)).alias("fold")))
     judge = trained(rows.where(F.size("proposals") > 0).select(F.explode(judged).alias("p")).select("p.*"), precision)
-    accepted = F.filter("proposals", lambda p: (judge.total(p["features"]) >= judge.threshold) & ~F.exists("base", lambda b: overlaps(b, p["span"])))
+    missed = F.filter("proposals", lambda p: ~F.exists("base", lambda b: overlaps(b, p["span"])))
+    accepted = F.filter(missed, lambda p: F.coalesce(told(p, F.lit(False)), judge.total(p["features"]) >= judge.threshold))
     added = F.transform(accepted, lambda p: p["span"])
     return rows.select(*carried, "base", F.array_sort(F.array_distinct(F.concat("base", added))).alias("spans"))
 
