@@ -29,8 +29,14 @@ def rows_of(found: DataFrame, documents: DataFrame, text: Column | None = None)
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null text and text without letters."""
-    known = language.identify(with_row(documents), language.fit(documents))
+    """Drop documents in which no language can be told: null text and text without letters.
+
+    Languages are learned from the documents that name theirs; where none does, all text with letters stays.
+    """
+    model = language.fit(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    known = language.identify(with_row(documents), model)
     return rows_of(known.where(F.col("lang_pred") != language.UNKNOWN), documents)
 
 
