@@ -2,7 +2,7 @@
 
 Each tree halves a sample of the vectors again and again along random directions; every vector then
 falls into one leaf of each tree. A query walks all trees through one priority queue, nearest side
-first, until it has visited its share of all leaves. Its candidates there are ranked exactly.
+first, until it has visited its share of all leaves and enough vectors. Its candidates there are ranked exactly.
 """
 
 from __future__ import annotations
@@ -44,15 +44,20 @@ class Forest:
             found[:, tree] = tree * (inner + 1) + node - inner
         return found
 
-    def nearest_leaves(self, query: np.ndarray, count: int) -> list[int]:
-        """The ``count`` leaves, over all trees, that lie least far beyond a cut from the query."""
+    def nearest_leaves(self, query: np.ndarray, count: int, held: list[int], least: int) -> list[int]:
+        """The ``count`` leaves, over all trees, that lie least far beyond a cut from the query.
+
+        More, where those hold fewer than ``least`` vectors of any one tree; ``held``: how many each leaf holds.
+        """
         trees, inner = self.cuts.shape
+        seen = [0] * trees
         margins = (self.directions @ query - self.cuts).tolist()
         queue, found = [(0.0, tree, 0) for tree in range(trees)], []
-        while queue and len(found) < count:
+        while queue and (len(found) < count or max(seen) < least):
             far, tree, node = heapq.heappop(queue)
             if node >= inner:
                 found.append(tree * (inner + 1) + node - inner)
+                seen[tree] += held[found[-1]]
                 continue
             margin = margins[tree][node]
             heapq.heappush(queue, (max(far, margin), tree, 2 * node + 1))
@@ -116,7 +121,8 @@ def best_of_block(forest_leaves: int, k: int, vectors: pa.Table, queries: pa.Tab
 def nearest(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector: str = "embedding", k: int = 20, trees: int = 3, depth: int = 6, visit: float = 0.5) -> DataFrame:
     """The ``k`` nearest found of each query row, by inner product: query_id, rank, vec_id, score.
 
-    ``is_query`` tells queries by the column ``id``, the key. ``visit`` is the share of all leaves that a query visits; it sets recall against work. Rows with a
+    ``is_query`` tells queries by the column ``id``, the key. ``visit`` is the share of all leaves that a query visits; it sets recall against work. A query
+    goes on until it has met ``k`` others, or all there are. Rows with a
     null key or an unusable vector take no part, nor do vectors of a length other than the most common.
     Of rows that share a key the one with the least vector counts. Equal scores go by the smaller key.
     """
@@ -138,12 +144,15 @@ def nearest(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = np.asarray(batch.column("vector").flatten(), float).reshape(len(batch), -1)
-            visits = [forest.nearest_leaves(x, int(np.ceil(visit * count))) for x in v]
+            visits = [forest.nearest_leaves(x, int(np.ceil(visit * count)), held, k + 1) for x in v]  # one is the query itself
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int32()))], [*batch.schema.names, "leaves"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     schema = f"id long, vector {kind}, leaves array<int>"
     placed = stage_table(rows.select("id", "vector").mapInArrow(place, schema), "vectors")
+    held = [0] * count
+    for leaf, n in placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
+        held[leaf] = n
     asked = placed.where(is_query).drop("leaves").mapInArrow(walk, schema)
     total, queries = placed.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, slices = -(-total // BLOCK), max(1, -(-queries // BLOCK))
