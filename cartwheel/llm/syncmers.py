@@ -2,8 +2,10 @@
 
 Text is cut into pieces: runs of visible characters, at most five long. A stretch of four pieces is an
 anchor when, of the three pairs of neighbouring pieces in it, the one of least hash stands first or last.
-That depends on the stretch alone, so shared passages have the same anchors whatever surrounds them. The
-fingerprint keeps the least hashes of a document's anchors; two fingerprints estimate how many are shared.
+That depends on the stretch alone, so shared words have the same anchors whatever surrounds them. Pieces are
+counted from the start of each run, though: within text without spaces, equal passages share anchors only
+where their offsets agree modulo five. The fingerprint keeps the least hashes of a document's anchors, without
+their positions; two fingerprints estimate how many are shared, but can't locate a passage.
 """
 
 from __future__ import annotations
