@@ -73,7 +73,7 @@ class Words:
         new = list(set().union(*split) - self.known.keys())
         letters = [w.rstrip(punctuation) for w in new]
         lower = [x.lower() for x in letters]
-        plain = [x.isalpha() and len(x) == len(y) and "Σ" not in x and is_normalized("NFC", x) for x, y in zip(lower, letters)]
+        plain = [x.isalpha() and len(x) == len(y) and "Σ" not in y and is_normalized("NFC", x) for x, y in zip(lower, letters)]
         parts = {p for ok, w, x, y in zip(plain, new, letters, lower) if ok for p in (y, w[len(x) :])}
         ids = dict(zip(parts, self.merger.merge(p.encode() for p in parts)))
         for ok, w, x, y in zip(plain, new, letters, lower):

@@ -33,7 +33,7 @@ def texts():
     shared = words(draw, 40)
     mixed = [f"{words(draw, 20)} {shared}, {words(draw, 9)}" for _ in range(6)]
     near = [plain[7] + " end", plain[7], plain[3]]
-    odd = [None, None, "", " \n\t", "...", "é😀" * 90, "a" * 900, "ab " * 400, "x\x1cy ΑΣ İ", "漢字" * 60, "<|endoftext|> it's 12"]
+    odd = [None, None, "", " \n\t", "...", "é😀" * 90, "a" * 900, "ab " * 400, "x\x1cy ΑΣ İ", "ΟΔΟΣ ΣΑΣ, οδος Σ", "漢字" * 60, "<|endoftext|> it's 12"]
     return plain + mixed + near + odd
 
 
