@@ -58,6 +58,14 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int, total
     return rows.join(F.broadcast(shares), label).where(draw < F.col("_share")).drop("_share")
 
 
+def with_texts(sample: DataFrame, texts: DataFrame, key: str, text: str) -> DataFrame:
+    """The sampled rows with the texts that ``texts`` holds for them.
+
+    The sample is of bounded size, so it is broadcast: no text is shuffled, and only sampled ones leave the scan.
+    """
+    return texts.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(sample), "key")
+
+
 def extended(rows: DataFrame, added: str) -> StructType:
     """The schema of ``rows`` with the columns of the DDL string ``added`` behind its own."""
     return StructType([*rows.schema.fields, *StructType.fromDDL(added).fields])

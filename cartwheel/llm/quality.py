@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import extended, fold, labelled_sample, read_table, utf8
+from cartwheel.llm.common import extended, fold, labelled_sample, read_table, utf8, with_texts
 
 DICTIONARY_BYTES = 64 << 10
 PIECE_BYTES = 2048
@@ -86,17 +86,19 @@ def calibrated(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: str = "doc_id", examples: int = 400, calibration: int = 4000) -> QualityModel:
+def fit(labelled: DataFrame, texts: DataFrame | None = None, *, text: str = "text", label: str = "label", key: str = "doc_id", examples: int = 400, calibration: int = 4000) -> QualityModel:
     """Build dictionaries from about ``examples`` texts of each label (1 good, 0 bad) and calibrate on other labelled texts.
 
+    The texts stand in ``texts`` under the same key, or in ``labelled`` itself. Examples are drawn by key and label alone.
     Calibration uses about ``calibration`` texts of each label, weighted so that the labels keep the ratio they
     have among all rows: scores don't depend on how many rows there are. Without rows of both labels every score is one half.
     """
-    rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key"))
-    rows = rows.where("label IN (0, 1)")
+    texts = labelled if texts is None else texts
+    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(key).alias("key")).where("label IN (0, 1)").distinct()
     building = F.xxhash64(F.lit("dictionary"), "key") % 3 == 0
     part = F.substring("text", 1 + F.greatest(F.lit(0), F.length("text") - 2048).cast("int") / 2, F.lit(2048))
-    shown = labelled_sample(rows.where(building), "label", "key", examples).select("label", part.alias("text"), "key").orderBy("key", "text").collect()
+    shown = with_texts(labelled_sample(rows.where(building), "label", "key", examples), texts, key, text)
+    shown = shown.select("label", part.alias("text"), "key").orderBy("key", "text").collect()
     good, bad = (dictionary([r["text"].encode() for r in shown if r["label"] == value and r["text"]]) for value in (1, 0))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +107,8 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: s
             columns = [pa.array(x) for x in sizes.of(batch.column("text")).T]
             yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("total"), *columns], ["label", "total", "length", "good", "bad"])
 
-    rest = labelled_sample(rows.where(~building), "label", "key", calibration, "total").select("text", "label", "total")
-    table = rest.mapInArrow(measure, "label int, total long, length long, good long, bad long").toPandas()
+    rest = with_texts(labelled_sample(rows.where(~building), "label", "key", calibration, "total"), texts, key, text)
+    table = rest.select("text", "label", "total").mapInArrow(measure, "label int, total long, length long, good long, bad long").toPandas()
     x, y = evidence(table[["length", "good", "bad"]].to_numpy()), table["label"].to_numpy().astype(float)
     counts = (table["total"] / table.groupby("label")["total"].transform("size")).to_numpy(float)
     return QualityModel(good, bad, calibrated(x, y, counts / counts.mean()) if len(set(y)) == 2 else np.zeros(x.shape[1]))
@@ -138,5 +140,5 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score; labels of a quarter of the documents are held out from learning."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = fit(documents.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    model = fit(labels.where(~held_out(F.col("doc_id"))), documents)
     return score(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
