@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import blocks, extended, fold, labelled_sample, read_table, utf8
+from cartwheel.llm.common import blocks, extended, fold, labelled_sample, read_table, utf8, with_texts
 from cartwheel.llm.language import FOLDED
+from cartwheel.sources.storage import stage_table
 
 LENGTHS = (4, 5, 6)
 FEATURES = 4096
@@ -31,12 +32,24 @@ class ToxicityModel:
     bias: float
 
 
+def characters(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each character of UTF-8 text as one integer (its bytes in a row, ASCII letters folded), and where each row starts."""
+    first = raw & 0xC0 != 0x80
+    code, start = FOLDED[raw[first]].astype(np.uint32), np.flatnonzero(first)
+    more = np.append(~first, [False] * 3)
+    long = np.flatnonzero(more[start + 1])
+    for i in range(1, 4):
+        long = long[more[start[long] + i]]
+        code[long] = code[long] << np.uint32(8) | raw[start[long] + i]
+    return code, np.append(0, np.cumsum(first))[at]
+
+
 def grams(text: np.ndarray, n: int) -> np.ndarray:
-    """The byte n-gram that starts at each byte, packed into one integer; the end is padded with spaces."""
-    b = np.concatenate([FOLDED[text], np.full(n - 1, 32, np.uint8)])
-    packed = np.zeros(len(text), np.uint64)
+    """A 64-bit hash of the ``n`` characters that start at each character; the end is padded with spaces."""
+    c = np.concatenate([text, np.full(n - 1, 32, np.uint32)]).astype(np.uint64)
+    packed = np.full(len(text), n, np.uint64)
     for i in range(n):
-        packed = packed << np.uint64(8) | b[i : i + len(text)]
+        packed = packed * np.uint64(0xD1342543DE82EF95) + c[i : i + len(text)]
     return packed
 
 
@@ -56,8 +69,9 @@ class Finder:
     def find(self, raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Documents and indices of the chosen n-grams in them, each pair once."""
         pairs = []
+        text, at = characters(raw, at)
         for n in LENGTHS:
-            packed = grams(raw, n)
+            packed = grams(text, n)
             where = np.flatnonzero(self.bitmap[slots(packed)])
             near = np.minimum(np.searchsorted(self.chosen, packed[where]), max(len(self.chosen) - 1, 0))
             same = self.chosen[near] == packed[where] if len(self.chosen) else np.zeros(0, bool)
@@ -67,21 +81,26 @@ class Finder:
         return np.divmod(found, max(len(self.chosen), 1))
 
 
-def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: str = "doc_id", per_label: int = 6000) -> ToxicityModel:
+def fit(labelled: DataFrame, texts: DataFrame | None = None, *, text: str = "text", label: str = "label", key: str = "doc_id", per_label: int = 6000) -> ToxicityModel:
     """Learn from about ``per_label`` rows of each label (1 toxic, 0 clean); rows with other labels are skipped.
 
+    The texts stand in ``texts`` under the same key, or in ``labelled`` itself. Rows are drawn by key and label
+    alone; the texts drawn are stored once and read from there.
     Without rows of both labels the model scores every text by the share of toxic rows alone.
     """
-    rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key"))
-    sample = labelled_sample(rows.where("label IN (0, 1)"), "label", "key", per_label)
+    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(key).alias("key")).where("label IN (0, 1)").distinct()
+    drawn = with_texts(labelled_sample(rows, "label", "key", per_label), labelled if texts is None else texts, key, text)
+    sample = stage_table(drawn.select("text", "label"), "toxicity_examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, at = utf8(batch.column("text"))
             label = np.asarray(batch.column("label"))
             for i, j in blocks(at, 8 << 20):
+                text, start = characters(raw[at[i] : at[j]], at[i : j + 1] - at[i])
                 for value in (0, 1):
-                    once = [np.unique(np.concatenate([grams(raw[at[d] : at[d + 1]], n) for n in LENGTHS])) for d in range(i, j) if label[d] == value]
+                    rows_ = [text[start[d - i] : start[d - i + 1]] for d in range(i, j) if label[d] == value]
+                    once = [np.unique(np.concatenate([grams(row, n) for n in LENGTHS])) for row in rows_]
                     if once:
                         gram, n = np.unique(np.concatenate(once), return_counts=True)
                         yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), pa.array(n * value), pa.array(n * (1 - value))], ["gram", "toxic", "clean"])
@@ -94,7 +113,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: s
     p, q = F.col("toxic") / toxic, F.col("clean") / clean
     both = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     table = (
-        sample.select("text", "label").mapInArrow(count, "gram long, toxic long, clean long")
+        sample.mapInArrow(count, "gram long, toxic long, clean long")
         .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic + clean >= 3")
         .withColumn("support", F.abs(p - q) / F.sqrt(both * (1.0001 - both)))
@@ -115,7 +134,7 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "label", key: s
                 found[i:j] = np.split(index.astype(np.int32), np.searchsorted(row, np.arange(1, j - i)))
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "found"])
 
-    hits = sample.select("text", "label").mapInArrow(features, "label int, found array<int>").toArrow()
+    hits = sample.mapInArrow(features, "label int, found array<int>").toArrow()
     found = hits.column("found").combine_chunks()
     sizes_ = np.asarray(found.value_lengths())
     row, index = np.repeat(np.arange(len(found)), sizes_), np.asarray(found.flatten())
@@ -173,5 +192,5 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score; labels of a fifth of the documents are held out from learning."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit(documents.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    model = fit(labels.where(~held_out(F.col("doc_id"))), documents)
     return score(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
