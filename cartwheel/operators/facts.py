@@ -54,14 +54,23 @@ def sales_lines(
     )
 
 
-def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame, resolver: IdResolver | None = None) -> DataFrame:
+def event_rows(
+    items: DataFrame,
+    dims: dict[str, DataFrame],
+    sales: DataFrame,
+    resolver: IdResolver | None = None,
+    *,
+    purchases: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Event-fact rows (without ``event_id``): one per item row, or one per exactly matching sales line.
 
     The sale is the line with the row's (order id, SKU) when there is one, else the
     earliest purchase of the same user and SKU within seven days that has a line.
     Only rows carrying an order id can match exactly, so only they meet the sales
     lines; the rest go straight to the forward link, which is the one shuffle of all
-    item rows.
+    item rows. ``purchases`` are the item rows that may be linked to, where ``items`` holds only
+    some days. ``keep`` names columns of the item key carried through to the output.
     """
     lines = sale_skus(sales, dims["dim_product"])
     cols = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "transaction_id", "platform", "page_location", "device", "item_id")
@@ -70,7 +79,7 @@ def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame, r
     matched = link_exact_sale(with_order, lines).filter(F.col("exact_sale_id").isNotNull())
     keys = lines.select(F.col("order_id").alias("transaction_id"), F.col("sku").alias("item_id")).distinct()
     unmatched = rows.filter(F.col("transaction_id").isNull()).unionByName(with_order.join(keys, ["transaction_id", "item_id"], "left_anti"))
-    linked = link_next_purchase(unmatched, purchase_candidates(items, lines))
+    linked = link_next_purchase(unmatched, purchase_candidates(items if purchases is None else purchases, lines))
     rows = matched.select(*cols, F.col("exact_sale_id").alias("sale_id")).unionByName(
         linked.select(*cols, F.col("link_sale_id").alias("sale_id"))
     )
@@ -86,6 +95,7 @@ def event_rows(items: DataFrame, dims: dict[str, DataFrame], sales: DataFrame, r
         "user_id",
         F.col("event_name").alias("event_type"),
         F.lit(1).cast("long").alias("quantity"),
+        *keep,
     )
 
 

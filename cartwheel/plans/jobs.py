@@ -23,6 +23,7 @@ from cartwheel.operators import approx as AP
 from cartwheel.operators import dimensions as D
 from cartwheel.plans import incremental as INC
 from cartwheel.plans import views as VIEWS
+from cartwheel.plans.refresh import DailyWarehouse, described_events
 from cartwheel.plans.warehouse import warehouse_for
 from cartwheel.sources import events as SRC
 from cartwheel.sources import storage as SRC_STORE
@@ -355,6 +356,16 @@ def incremental_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.fact()
 
 
+def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events taken to the stored warehouse, a month of days at a time; every event row with what it points to."""
+    raw = read_event_shards(spark, f"{data_dir.rstrip('/')}/shop_events.parquet")
+    home, dates = DailyWarehouse(spark), event_dates(raw)
+    for month in sorted({d[:6] for d in dates}):
+        days = [d for d in dates if d.startswith(month)]
+        home.deliver(FL.flatten_events(raw.where(F.col("event_date").isin(days))), days)
+    return described_events(home.tables())
+
+
 def _empty_sales(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [],

@@ -51,17 +51,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     What a write that died has left is replaced.
     """
     spark = df.sparkSession
-    if not _exists(spark, path):
+    if not exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder of this name is there."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where))
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
