@@ -42,14 +42,10 @@ def pivot_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept raw events (exact repeats collapsed) with one text column per discovered parameter key."""
     raw = read_table(spark, data_dir, "shop_events")
     kept = FL.filter_event_types(raw)
-    # repeats carry the same keys, so keys are found before the full-row distinct
+    # repeats carry the same keys, so keys are found before they are dropped
     keys = FL.order_param_keys(FL.discover_param_keys(kept))
-    kept = kept.select(
-        "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id",
-        *[c for c in raw.columns if c not in ("event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id")],
-    ).distinct()
-    wide = FL.pivot_params(kept.select("event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id", "event_params"), keys)
-    return wide
+    wanted = ["event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id", "event_params"]
+    return FL.pivot_params(FL.without_repeats(kept, wanted), keys)
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.sources.schemas import appended
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
@@ -30,11 +35,24 @@ def read_event_shards(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read daily event shards and append them, aligning columns by name.
 
     Shards written by different export versions may add columns; Parquet schema
-    merging aligns them by name and fills absent columns with NULL.
+    merging aligns them by name and fills absent columns with NULL. Where a column's type
+    differs too, it is widened without loss: to a wider number, a record of all fields, or text.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    files = spark.read.schema("event_date string").parquet(*paths).inputFiles()  # lists them, reads none
+    reader = spark.read.option("basePath", paths[0]) if len(paths) == 1 else spark.read  # keeps partition columns
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        schemas = list(pool.map(lambda file: reader.parquet(file).schema.json(), sorted(files)))
+    alike: dict[str, list[str]] = {}
+    for file, schema in zip(sorted(files), schemas):
+        alike.setdefault(schema, []).append(file)
+    return appended([reader.parquet(*group) for group in alike.values()])
 
 
 def export_daily_shards(events: DataFrame, path: str, *, max_rows_per_file: int = 5_000_000) -> DataFrame:

@@ -1,10 +1,12 @@
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.plans import jobs
 from cartwheel.functions.text import canonical_url
-from cartwheel.operators.flatten import flatten_events
+from cartwheel.operators.flatten import apply_types, flatten_events, flatten_structs
+from cartwheel.sources import schemas
 from cartwheel.sources.events import export_daily_shards, read_daily_shards, read_event_shards
 from cartwheel.sources.storage import materialize, new_table_path
 
@@ -72,3 +74,51 @@ def test_shards_of_differing_columns_flatten_to_the_standard_columns(spark, smal
     source = {(r[0], r[1]): r[2] for r in raw.select("user_pseudo_id", "event_timestamp", "device.category").collect()}
     for r in flat.select("user_pseudo_id", "event_timestamp", "device_category").limit(50).collect():
         assert source[r[0], r[1]] == r[2]
+
+
+def test_records_as_json_text_flatten_like_structs(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/shop_events.parquet")
+    want = flatten_events(raw)
+    for options in ({}, {"ignoreNullFields": "false"}):
+        texts = {c: F.to_json(c, options) for c in ("user_ltv", "device", "geo", "ecommerce", "event_params")}
+        got = flatten_events(raw.withColumns(texts))
+        assert got.schema.simpleString() == want.schema.simpleString() and len(got.columns) == 68
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_fields_beyond_the_standard_ones_are_found_in_text(spark):
+    """Made-up records: quoted and bare numbers, a field of no common type, broken text."""
+    texts = ['{"city": "Lima", "area": {"km 2": 2.50, "code": 12345678901234567890123}}', '{"area": {"code": "x"}, "city": 5}', "{broken", None]
+    flat = flatten_structs(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, geo string"))
+    assert flat.columns[:1] + flat.columns[-2:] == ["id", "geo_area_code", "geo_area_km_2"]
+    rows = {r["id"]: (r["geo_city"], r["geo_area_code"], r["geo_area_km_2"]) for r in flat.collect()}
+    assert rows == {0: ("Lima", "12345678901234567890123", "2.5"), 1: ("5", "x", None), 2: (None,) * 3, 3: (None,) * 3}
+
+
+def test_shards_of_differing_types_are_read_without_loss(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/shop_events.parquet").where("event_date < '20201104'")
+    path = new_table_path(spark, "typed-shards")
+    texts = {c: F.to_json(c) for c in ("device", "ecommerce")}
+    raw.where("event_date = '20201101'").withColumns(texts).withColumn("stream_id", F.col("stream_id").cast("string")).write.parquet(f"{path}/a")
+    raw.where("event_date = '20201102'").withColumn("stream_id", F.col("stream_id").cast("double")).drop("platform").write.parquet(f"{path}/b")
+    raw.where("event_date = '20201103'").write.parquet(f"{path}/c")
+    shards = read_event_shards(spark, [f"{path}/a", f"{path}/b", f"{path}/c"])
+    assert shards.count() == raw.count()
+    got, want = (flatten_events(rows).drop("platform") for rows in (shards, raw))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_widest_types():
+    def widest(a, b):
+        return schemas.widest(StructType.fromDDL(f"x {a}")["x"].dataType, StructType.fromDDL(f"x {b}")["x"].dataType).simpleString()
+
+    assert [widest(*p.split("|")) for p in ("int|bigint", "int|double", "bigint|double", "string|bigint", "float|double", "date|timestamp")] == [
+        "bigint", "double", "string", "string", "double", "string",
+    ]
+    assert widest("struct<a: int, b: string>", "struct<b: int, c: date>") == "struct<a:int,b:string,c:date>"
+    assert widest("array<int>", "array<string>") == "array<string>"
+
+
+def test_types_of_text_columns(spark):
+    row = spark.createDataFrame([("12.0", "x", "1e3")], "stream_id string, event_timestamp string, user_ltv_revenue string")
+    assert tuple(apply_types(row).first()) == (12, None, 1000.0)
