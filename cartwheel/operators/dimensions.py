@@ -265,18 +265,22 @@ def page_rows(staged: DataFrame) -> DataFrame:
 
 def dim_page(staged: DataFrame) -> DataFrame:
     """One row per canonical URL with its most frequent non-null title (ties to the smallest)."""
+    return page_titles(page_rows(staged).groupBy("url", "title").agg(F.count(F.lit(1)).alias("n")))
+
+
+def page_titles(counts: DataFrame) -> DataFrame:
+    """The page dimension from how often (``n``) each title of a URL occurs; a page without titles has none.
+
+    Titles are counted before one is chosen, so a page with very many titles needs no large buffer.
+    """
+    best = F.min(F.when(F.col("title").isNotNull(), F.struct(-F.col("n"), "title"))).alias("best")
     null = F.lit(None)
-    return (
-        page_rows(staged)
-        .groupBy("url")
-        .agg(F.mode("title", True).alias("title"))
-        .select(
-            "title",
-            "url",
-            null.cast("string").alias("page_type"),
-            null.cast("long").alias("section_id"),
-            null.cast("string").alias("section_name"),
-        )
+    return counts.groupBy("url").agg(best).select(
+        F.col("best.title").alias("title"),
+        "url",
+        null.cast("string").alias("page_type"),
+        null.cast("long").alias("section_id"),
+        null.cast("string").alias("section_name"),
     )
 
 

@@ -85,7 +85,8 @@ def event_rows(
     )
     ids = resolver or IdResolver(dims)
     rows = ids.page(ids.user(with_date_id(ids.device(rows))))
-    rows = join_version_at(rows, dims["dim_product"])
+    last = items.agg(F.max("event_timestamp")).first()[0] or 0
+    rows = join_version_at(rows, dims["dim_product"], until=last)
     return rows.select(
         "sale_id",
         "device_id",

@@ -3,8 +3,7 @@
 All lookups keep every row: a miss gives NULL. User, device and page ids are derived
 from the rows' own natural keys when the dimensions are keyed by hash, so the largest
 fact is not shuffled to find them. Product versions are found by joining the product
-dimension, broadcast when its row count is within a checked bound and shuffled beyond
-it. Join keys that are NULL on many rows (most item rows carry no order id) are spread
+dimension, which Spark broadcasts or shuffles by its size. Join keys that are NULL on many rows (most item rows carry no order id) are spread
 so they never gather in one task.
 """
 
@@ -112,37 +111,32 @@ def with_date_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date_id", date_id(F.col("event_date")))
 
 
-# Product versions up to this many rows are broadcast to fact loads; beyond it they are
-# joined with a shuffle (whose skewed partitions adaptive execution splits).
-MAX_BROADCAST_VERSIONS = 2_000_000
-
-
-def _versions_side(versions: DataFrame) -> DataFrame:
-    """The version table, broadcast when its row count is within the bound."""
-    n = versions.agg(F.count(F.lit(1))).first()[0]
-    return F.broadcast(versions) if n <= MAX_BROADCAST_VERSIONS else versions
-
-
 def join_current_version(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Attach the SKU's current product version as ``product_id``."""
-    cur = _versions_side(products.filter("is_current").select(F.col("sku").alias("_sku"), "product_id"))
+    cur = products.filter("is_current").select(F.col("sku").alias("_sku"), "product_id")
     return rows.join(cur, rows["item_id"] == cur["_sku"], "left").drop("_sku")
 
 
-def join_version_at(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach the version valid at event time: valid_from <= t <= valid_to, open end when NULL."""
-    ver = _versions_side(products.select(
-        F.col("sku").alias("_sku"),
-        F.col("product_id"),
-        F.unix_micros("valid_from").alias("_from"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(2**62)).alias("_to"),
-    ))
-    cond = (
-        (rows["item_id"] == ver["_sku"])
-        & (ver["_from"] <= rows["event_timestamp"])
-        & (rows["event_timestamp"] <= ver["_to"])
-    )
-    return rows.join(ver, cond, "left").drop("_sku", "_from", "_to")
+# Length of the time spans that events and product versions meet in.
+SPAN_MICROS = 30 * DAY_MICROS
+
+
+def join_version_at(rows: DataFrame, products: DataFrame, until: int | None = None) -> DataFrame:
+    """Attach the version valid at event time: valid_from <= t <= valid_to, open end when NULL.
+
+    Time is cut into spans of 30 days, and a version is listed in each span it is valid in, so an event meets only
+    versions of its own span however long the product's history is. ``until`` is the time of the last event, for
+    callers that know it without computing ``rows``.
+    """
+    if until is None:
+        until = rows.agg(F.max("event_timestamp")).first()[0] or 0
+    start, end = F.unix_micros("valid_from"), F.least(F.unix_micros("valid_to"), F.lit(until))
+    spans = F.sequence(floor_div(F.col("_from"), SPAN_MICROS), floor_div(F.col("_to"), SPAN_MICROS))
+    ver = products.select(F.col("sku").alias("_sku"), "product_id", start.alias("_from"), end.alias("_to"))
+    ver = ver.filter(F.col("_sku").isNotNull() & (F.col("_from") <= F.col("_to"))).withColumn("_span", F.explode(spans))
+    at = F.col("event_timestamp")
+    cond = (F.col("item_id") == F.col("_sku")) & (floor_div(at, SPAN_MICROS) == F.col("_span")) & at.between(F.col("_from"), F.col("_to"))
+    return rows.join(ver, cond, "left").drop("_sku", "_from", "_to", "_span")
 
 
 def sale_skus(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.calendar import date_id, event_day, report_week, report_year
 from cartwheel.functions.numeric import pct, round_ratio
 from cartwheel.plans.warehouse import Warehouse
+from cartwheel.sources.storage import stage_table
 
 MONEY_SUM = "decimal(38,6)"
 
@@ -202,73 +203,54 @@ def ticket_by_source(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- bought together
 
 
-def _order_products(wh: Warehouse) -> DataFrame:
-    """Distinct (order, product version, name) of sales lines with a product."""
-    return (
-        wh.fact_sales.filter(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .distinct()
-        .join(wh.dim_product.select("product_id", "name"), "product_id")
-    )
+def _order_names(wh: Warehouse) -> DataFrame:
+    """The product names of every order, with the number of different products of that name (``products``)."""
+    sold = wh.fact_sales.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    named = sold.join(wh.dim_product.select("product_id", "name"), "product_id").filter("order_id IS NOT NULL AND name IS NOT NULL")
+    return named.groupBy("order_id", "name").agg(F.count(F.lit(1)).alias("products"))
 
 
-def _name_pairs(lines: DataFrame) -> DataFrame:
-    """(order, product_a, product_b) for every two different products of an order, by name."""
-    a = lines.select("order_id", F.col("product_id").alias("pa"), F.col("name").alias("na"))
-    b = lines.select(F.col("order_id").alias("ob"), F.col("product_id").alias("pb"), F.col("name").alias("nb"))
-    pairs = a.join(b, (a["order_id"] == b["ob"]) & (a["pa"] < b["pb"]))
-    return pairs.select(
-        "order_id", F.least("na", "nb").alias("product_a"), F.greatest("na", "nb").alias("product_b")
-    ).distinct()
+def _pair_counts(names: DataFrame) -> DataFrame:
+    """Number of orders that hold both names of each pair; a name pairs with itself where an order has two such products."""
+    a = names.select("order_id", F.col("name").alias("product_a"), "products")
+    b = names.select("order_id", F.col("name").alias("product_b"))
+    pairs = a.join(b, "order_id").filter("product_a < product_b OR product_a = product_b AND products > 1")
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
 
 
-def bought_together(wh: Warehouse, n: int = 20, *, max_small: int = 64) -> DataFrame:
-    """Product-name pairs bought together in the most orders (distinct orders per pair).
+def _largest_needed_order(sized: DataFrame, least: int) -> int:
+    """The order size up to which every pair of ``least`` orders or more shows in some order.
 
-    Pairs are formed only inside orders with at most ``max_small`` distinct products.
-    Larger orders, such as one placeholder order id shared by many purchases, add their
-    co-occurrences through name memberships instead: for every pair seen in a normal
-    order, the large orders holding both names are counted with a join. A pair seen
-    only in large orders can reach at most the largest number of large orders holding
-    any one name; when the n-th best count already reaches that bound, such pairs could
-    only tie, and the top n is exact without forming them. Otherwise every pair is formed.
+    It is the size of the ``least``-th largest order of a name, for the name where that is largest: beyond it, no
+    name stands in ``least`` orders, so no pair does.
     """
-    lines = _order_products(wh)
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    large = sizes.filter(F.col("_size") > max_small).select("order_id")
-    small_lines = lines.join(large, "order_id", "left_anti")
-    large_lines = lines.join(large, "order_id", "left_semi")
-    small = _name_pairs(small_lines).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
-    ordered = [F.col("orders_together").desc(), "product_a", "product_b"]
+    by_size = sized.groupBy("name", "size").agg(F.count(F.lit(1)).alias("n"))
+    larger = Window.partitionBy("name").orderBy(F.desc("size"))
+    reached = by_size.withColumn("n", F.sum("n").over(larger)).filter(F.col("n") >= least)
+    return reached.agg(F.max("size")).first()[0] or 0
 
-    members = large_lines.select("order_id", "name").distinct()
-    bound = members.groupBy("name").agg(F.count(F.lit(1)).alias("_l")).agg(F.max("_l")).first()[0]
-    if bound is None:  # no large orders
-        return small.withColumnRenamed("_small", "orders_together").orderBy(*ordered).limit(n)
-
-    twice = large_lines.groupBy("order_id", "name").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
-    ma = members.select(F.col("order_id").alias("_oa"), F.col("name").alias("_na"))
-    mb = members.select(F.col("order_id").alias("_ob"), F.col("name").alias("_nb"))
-    distinct_names = small.filter(F.col("product_a") != F.col("product_b"))
-    both = (
-        distinct_names.join(ma, distinct_names["product_a"] == ma["_na"])
-        .join(mb, (F.col("product_b") == mb["_nb"]) & (F.col("_oa") == mb["_ob"]))
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
-    )
-    same_name = (
-        small.filter(F.col("product_a") == F.col("product_b"))
-        .join(twice, F.col("product_a") == twice["name"])
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
-    )
-    totals = small.join(both.unionByName(same_name), ["product_a", "product_b"], "left").select(
-        "product_a", "product_b", (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("orders_together")
-    )
-    top = totals.orderBy(*ordered).limit(n)
-    nth = top.agg(F.min("orders_together"), F.count(F.lit(1))).first()
-    if nth[1] == n and nth[0] >= bound:
-        return top
-    full = _name_pairs(lines).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    return full.orderBy(*ordered).limit(n)
+
+def bought_together(wh: Warehouse, n: int = 20) -> DataFrame:
+    """Product-name pairs bought together in the most orders (distinct orders per pair); products without a name don't count.
+
+    An order id shared by very many purchases holds so many names that their pairs can't be formed. But they need
+    not be: the most sold names alone show how many orders the n-th best pair has at least. Pairs are formed only in orders
+    small enough that no pair of so many orders stands in larger ones alone; the larger orders then
+    add to the pairs found.
+    """
+    names = stage_table(_order_names(wh), "order_names")
+    ordered = [F.col("orders_together").desc(), "product_a", "product_b"]
+    often = names.groupBy("name").count().orderBy(F.desc("count"), "name").limit(2 * n).select("name")
+    known = _pair_counts(names.join(F.broadcast(often), "name", "left_semi")).orderBy(*ordered).limit(n)
+    found, least = known.agg(F.count(F.lit(1)), F.min("orders_together")).first()
+    sized = names.join(names.groupBy("order_id").agg(F.sum("products").alias("size")), "order_id")
+    cut = _largest_needed_order(sized, least if found == n else 1)
+    pairs = _pair_counts(sized.filter(F.col("size") <= cut))
+    large = sized.filter(F.col("size") > cut).select("order_id", "name", "products")
+    a, b = (large.select("order_id", F.col("name").alias(f"product_{x}"), F.col("products").alias(f"products_{x}")) for x in "ab")
+    more = pairs.join(a, "product_a").join(b, ["order_id", "product_b"]).filter("product_a < product_b OR products_a > 1")
+    more = more.select("product_a", "product_b", F.lit(1).cast("long").alias("orders_together"))
+    return pairs.unionByName(more).groupBy("product_a", "product_b").agg(F.sum("orders_together").alias("orders_together")).orderBy(*ordered).limit(n)
 
 
 # ---------------------------------------------------------------- conversion

@@ -6,19 +6,13 @@ over a table that the same plan reads.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cartwheel.functions.calendar import date_id
 from cartwheel.operators import dimensions as D
-from cartwheel.operators.facts import sales_lines
-from cartwheel.operators.joins import IdResolver
+from cartwheel.operators.facts import SALES_COLUMNS
 from cartwheel.operators.history import scd2_versions
-from cartwheel.operators.staging import explode_items, stage_events
-from cartwheel.sources.storage import new_table_path, replace_table
+from cartwheel.plans.refresh import DailyWarehouse
 
 VERSION_COLUMNS = ("product_id", "sku", "name", "brand", "category_name", "price", "valid_from", "valid_to", "is_current", "price_changed")
 
@@ -92,200 +86,24 @@ def upsert_pages(stored: DataFrame, staged_new: DataFrame) -> DataFrame:
     return D.upsert_coalesce(stored, new, key="url", value="page_title", id_col="page_id")
 
 
-# ------------------------------------------------------------------ day-by-day sales load
-
-
 class IncrementalSales:
-    """Sales lines loaded day by day into one stored fact partitioned by date_id.
-
-    Kept alongside the fact: the user and device keys seen so far and the reduced
-    price points of every delivered day (also partitioned by day), so a re-delivered
-    day replaces exactly its own lines and points. Ids are derived from natural keys
-    as in the full build, so after each batch the stored fact equals a full build over
-    the days delivered so far. Only the delivered days and the stored days holding a
-    SKU whose current version changed are rewritten; a line keeps its sale_id across
-    re-deliveries (matched on its event key, item position and repeat number).
+    """The sales fact alone, loaded in batches of whole days into a :class:`DailyWarehouse`.
 
-    Each load ends by recording which tables it stored. A loader opened on the same
-    location goes on from the last load that ended, so every day's run may be a new process.
+    After each batch it equals a full build over the days delivered so far. A day delivered again replaces its own
+    lines, lines of other days move to their product's current version, and a line keeps its ``sale_id``.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
-        self.location = location or new_table_path(spark, "incremental_sales")
-        self.fact_path = f"{self.location}/fact_sales"
-        self.points_path = f"{self.location}/price_points"
-        self.generation = 0
-        self.users: DataFrame | None = None
-        self.devices: DataFrame | None = None
-        self.current: DataFrame | None = None
-        self.remaps: dict[str, DataFrame | None] = {}
-        self._paths: dict[str, str] = {}
-        self._loaded = False
-        self._reopen()
-
-    def _reopen(self) -> None:
-        """Take up the state that the last finished load recorded, if there is one."""
-        record = "generation long, schema string, paths map<string, string>"
-        last = _read_or_empty(self.spark, f"{self.location}/loads", record).orderBy(F.desc("generation")).first()
-        if last is None:
-            return
-        self.generation, self._paths, self._loaded = last["generation"], dict(last["paths"]), True
-        self._schema = StructType.fromJson(json.loads(last["schema"]))
-        tables = {name: self.spark.read.parquet(path) for name, path in self._paths.items()}
-        self.users, self.devices, self.current = (tables[name] for name in ("dim_user", "dim_device", "current"))
-        self.remaps = {name: tables.get(f"remap_{name}") for name in ("dim_user", "dim_device")}
-
-    def _record(self) -> None:
-        row = [(self.generation, self._schema.json(), self._paths)]
-        record = self.spark.createDataFrame(row, "generation long, schema string, paths map<string, string>")
-        record.write.mode("append").parquet(f"{self.location}/loads")
-
-    def _keep(self, rows: DataFrame, name: str, file: str | None = None) -> DataFrame:
-        """Store a table of this load and remember where."""
-        self._paths[name] = self._path(file or name)
-        return replace_table(rows, self._paths[name])
-
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}-{self.generation}"
-
-    def _grow(self, stored: DataFrame | None, new: DataFrame, keys: list[str], id_name: str, name: str) -> DataFrame:
-        fresh = D.with_hash_ids(new, keys, id_name)
-        if stored is not None:
-            fresh = stored.unionByName(fresh.join(stored.select(*keys), [stored[k].eqNullSafe(fresh[k]) for k in keys], "left_anti"))
-        table = self._keep(fresh, name)
-        fixed = D.rekey_clashes(table, keys, id_name)
-        if fixed is None:
-            self.remaps[name] = None
-            self._paths.pop(f"remap_{name}", None)
-            return table
-        corrected, remap = fixed
-        self.remaps[name] = self._keep(remap, f"remap_{name}")
-        return self._keep(corrected, name, f"{name}_rekeyed")
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        self.home = DailyWarehouse(spark, location, sales_only=True)
+        self.location = self.home.location
 
     def load(self, flat_batch: DataFrame) -> DataFrame:
-        """Load one batch of whole event dates; returns the stored fact (published columns)."""
-        self.generation += 1
-        staged = stage_events(flat_batch)
-        items = explode_items(staged).withColumn("date_id", date_id(F.col("event_date")))
-        days = [r[0] for r in staged.select(date_id(F.col("event_date")).alias("d")).distinct().collect() if r[0] is not None]
-
-        self.users = self._grow(self.users, D.dim_user(staged).select("user_key"), ["user_key"], "user_id", "dim_user")
-        self.devices = self._grow(self.devices, D.dim_device(staged).drop("name"), list(D.DEVICE_ATTRS), "device_id", "dim_device")
-
-        # price points of the delivered days replace what those days held before
-        day_points = _day_points(items)
-        _overwrite_days(day_points, self.points_path, days)
-        points = _read_or_empty(self.spark, self.points_path, day_points.schema)
-        versions = D.with_hash_ids(
-            D.product_versions(points.drop("date_id")).withColumn("_from_us", F.unix_micros("valid_from")),
-            ["sku", "_from_us"],
-            "product_id",
-        )
-        current = self._keep(versions.filter("is_current").select("sku", "product_id"), "current")
-        dims = {"dim_user": self.users, "dim_device": self.devices, "dim_product": versions}
-        ids = IdResolver(dims, {"dim_user": self.remaps.get("dim_user"), "dim_device": self.remaps.get("dim_device")})
-
-        keyed = items.withColumn("_base_key", _line_key())
-        keyed = keyed.withColumn(
-            "_line_key",
-            F.concat_ws("#", "_base_key", F.row_number().over(Window.partitionBy("_base_key").orderBy("_base_key")).cast("string")),
-        )
-        lines = sales_lines(keyed, dims, keep=("_line_key", "item_id"), resolver=ids).withColumnRenamed("item_id", "_sku")
-
-        if not self._loaded:
-            out = D.with_surrogate_key(lines, "sale_id").select(*STORED_SALES)
-            rewrite = days
-        else:
-            stored = _read_or_empty(self.spark, self.fact_path, self._schema)
-            previous = stored.filter(F.col("date_id").isin(days)).select("_line_key", F.col("sale_id").alias("_old_id"))
-            top = D.largest_id(stored, "sale_id")
-            fresh = lines.join(previous, "_line_key", "left").withColumn(
-                "sale_id", F.coalesce(F.col("_old_id"), F.lit(top + 1) + F.monotonically_increasing_id())
-            ).select(*STORED_SALES)
-            # stored days holding a SKU whose current version moved are re-pointed
-            moved = self.current.join(current, ["sku", "product_id"], "left_anti").select(F.col("sku").alias("_sku"))
-            touched = [
-                r[0]
-                for r in stored.filter(~F.col("date_id").isin(days))
-                .join(moved, "_sku", "left_semi")
-                .select("date_id").distinct().collect()
-            ]
-            repointed = (
-                stored.filter(F.col("date_id").isin(touched))
-                .join(current.select(F.col("sku").alias("_cur_sku"), F.col("product_id").alias("_current")), F.col("_sku") == F.col("_cur_sku"), "left")
-                .withColumn("product_id", F.col("_current"))
-                .select(*STORED_SALES)
-            )
-            out = fresh.unionByName(repointed)
-            rewrite = days + touched
-        self._schema = out.schema
-        staging = replace_table(out, self._path("fact_staging"), partition_by=["date_id"])
-        _overwrite_days(staging, self.fact_path, rewrite, created=self._loaded)
-        self.current = current
-        self._loaded = True
-        self._record()
+        """Load one batch of whole event dates; returns the stored fact."""
+        self.home.deliver(flat_batch)
         return self.fact()
 
     def fact(self) -> DataFrame:
-        """The stored fact with the published columns, as stored now.
-
-        Later loads rewrite day partitions in place, so read the fact again after a load
-        rather than reusing a DataFrame taken before it.
-        """
-        if not self._loaded:
+        """The stored fact as of the last load."""
+        if not self.home.state.number:
             raise ValueError("nothing loaded yet")
-        return _read_or_empty(self.spark, self.fact_path, self._schema).select(*SALES_OUT)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty one when nothing has been written there yet."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _overwrite_days(rows: DataFrame, path: str, days: list[int], *, created: bool = True) -> None:
-    """Replace the listed day partitions of the table at ``path`` with ``rows``.
-
-    Dynamic partition overwrite replaces the days present in ``rows``; listed days
-    with no rows left are removed from the table, which this loader created itself.
-    """
-    spark = rows.sparkSession
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_id").parquet(path)
-    written = {r[0] for r in rows.select("date_id").distinct().collect()}
-    emptied = [d for d in days if d not in written]
-    if emptied:
-        jvm = spark._jvm
-        conf = spark._jsc.hadoopConfiguration()
-        for d in emptied:
-            part = jvm.org.apache.hadoop.fs.Path(f"{path}/date_id={d}")
-            fs = part.getFileSystem(conf)
-            if fs.exists(part):
-                fs.delete(part, True)
-
-
-SALES_OUT = ("sale_id", "device_id", "date_id", "product_id", "user_id", "order_id", "quantity", "amount", "is_successful", "discount")
-STORED_SALES = (*SALES_OUT, "_sku", "_line_key")
-
-
-def _day_points(items: DataFrame) -> DataFrame:
-    """Reduced price points with the event date they came from."""
-    pts = D.product_points(items)
-    day_of = items.select(F.col("item_id").alias("_sku"), F.col("event_timestamp").alias("_ts"), "date_id").dropDuplicates(["_sku", "_ts"])
-    cond = pts["sku"].eqNullSafe(day_of["_sku"]) & (pts["ts"] == day_of["_ts"])
-    return pts.join(day_of, cond, "left").select("sku", "ts", "price", "name", "brand", "category_name", "date_id")
-
-
-def _line_key():
-    """Identity of a sales line within its day: event key, order id and item position."""
-    return F.concat_ws(
-        "\u0001",
-        F.coalesce(F.col("user_pseudo_id"), F.lit("\u0000")),
-        F.col("event_timestamp").cast("string"),
-        F.col("event_name"),
-        F.coalesce(F.col("transaction_id"), F.lit("\u0000")),
-        F.col("pos").cast("string"),
-    )
+        return self.home.by_day("fact_sales").select(*SALES_COLUMNS)

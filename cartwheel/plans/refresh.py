@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,11 +50,13 @@ class DailyWarehouse:
 
     Nothing stored is changed in place: a delivery writes its tables and days beside the earlier ones and takes
     effect with one last small write, its record. One that dies before that has no effect and can be
-    repeated. Opened on the same location, a new process goes on from the last record.
+    repeated. Opened on the same location, a new process goes on from the last record. With ``sales_only``
+    just the sales fact and what it needs are kept.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str | None = None, *, sales_only: bool = False) -> None:
         self.spark = spark
+        self.sales_only = sales_only
         self.location = location or new_table_path(spark, "daily_warehouse")
         self.state = State()
         if exists(spark, f"{self.location}/records"):
@@ -161,20 +163,24 @@ class _Delivery:
         gone, gone_items = self.before("stg_events", self.replaced), self.before("stg_items", self.replaced)
         with ThreadPoolExecutor(max_workers=5) as pool:  # independent tables, each its own Spark jobs
             jobs = [
-                pool.submit(self.store, D.dim_date(self.now("stg_events")), "dim_date"),
                 pool.submit(self.users, staged),
                 pool.submit(self.counted, "dim_device", lambda rows: rows.select(*D.device_columns(rows)), staged, gone, _devices),
-                pool.submit(self.counted, "dim_page", D.page_rows, staged, gone, _pages),
                 pool.submit(self.counted, "dim_category", _categories, items, gone_items, _described),
             ]
+            if not self.home.sales_only:
+                jobs += [
+                    pool.submit(self.store, D.dim_date(self.now("stg_events")), "dim_date"),
+                    pool.submit(self.counted, "dim_page", D.page_rows, staged, gone, D.page_titles),
+                ]
             for job in jobs:
                 job.result()
         versions = self.versions()
         dims = {name: self.home.table(name, self.new) for name in (*KEYS, "dim_product")}
-        ids = IdResolver(dims, {name: self.other_ids(name) for name in ("dim_user", "dim_device", "dim_page")})
+        ids = IdResolver(dims, {name: self.other_ids(name) for name in ("dim_user", "dim_device", "dim_page") if dims[name] is not None})
         lines = self.sales(items, dims, ids)
-        touched = self.touched_days(versions, lines)
-        self.events(sorted({*self.days, *touched}), dims, ids)
+        if not self.home.sales_only:
+            touched = self.touched_days(versions, lines)
+            self.events(sorted({*self.days, *touched}), dims, ids)
 
     # ---------------------------------------------------------------- dimensions
 
@@ -252,11 +258,19 @@ class _Delivery:
     def sales(self, items: DataFrame, dims: dict[str, DataFrame], ids: IdResolver) -> DataFrame:
         """Write the delivered days' sales lines, and those of other days whose product has another current version.
 
-        Returns the (order_id, sku) pairs whose lines changed.
+        A line delivered again keeps its id. Returns the (order_id, sku) pairs whose lines changed.
         """
-        lines = sales_lines(items, dims, keep=("event_date", "item_id"), resolver=ids)
-        lines = lines.withColumn("sale_id", F.lit(self.old.next_id) + F.monotonically_increasing_id())
-        columns, rewritten = [*SALES_COLUMNS, "item_id", "event_date"], list(self.days)
+        sold = items.where("event_name = 'purchase' AND transaction_id IS NOT NULL")
+        sold = sold.withColumn("line", key_text(*(F.col(c) for c in ("user_pseudo_id", "event_timestamp", "transaction_id", "pos"))))
+        repeat = F.row_number().over(Window.partitionBy("event_date", "line").orderBy("item_id", "price", "quantity", "item_revenue"))
+        lines = sales_lines(sold.withColumn("line", F.concat_ws("#", "line", repeat)), dims, keep=("event_date", "item_id", "line"), resolver=ids)
+        columns, rewritten = [*SALES_COLUMNS, "item_id", "line", "event_date"], list(self.days)
+        earlier = self.home.by_day("fact_sales", self.replaced, self.old) if self.replaced else None
+        fresh = F.lit(self.old.next_id) + F.monotonically_increasing_id()
+        if earlier is None:
+            lines = lines.withColumn("sale_id", fresh)
+        else:
+            lines = lines.join(earlier.select("event_date", "line", "sale_id"), ["event_date", "line"], "left").withColumn("sale_id", F.coalesce("sale_id", fresh))
         written = self.store_days(lines.select(*columns), "fact_sales", self.days)
         others = self.home.by_day("fact_sales", [d for d in self.old.days.get("fact_sales", {}) if d not in self.days], self.old)
         if others is not None:
@@ -268,7 +282,7 @@ class _Delivery:
                 self.store_days(pointed.select(*columns), "fact_sales", moved)
                 rewritten += moved
         top = written.agg(F.max("sale_id")).first()[0]
-        self.new = replace(self.new, next_id=self.old.next_id if top is None else top + 1)
+        self.new = replace(self.new, next_id=max(self.old.next_id, (top or 0) + 1))
 
         def linkable(rows: DataFrame) -> DataFrame:
             return rows.where("product_id IS NOT NULL").select("order_id", F.col("item_id").alias("sku"), "sale_id")
@@ -323,16 +337,6 @@ def _described(counts: DataFrame) -> DataFrame:
     return counts.drop("n").withColumn("description", F.lit(None).cast("string"))
 
 
-def _pages(counts: DataFrame) -> DataFrame:
-    """One row per page with its most frequent title, ties to the smallest; a page without titles has none."""
-    best = F.min(F.when(F.col("title").isNotNull(), F.struct(-F.col("n"), "title"))).alias("best")
-    null = F.lit(None)
-    return counts.groupBy("url").agg(best).select(
-        F.col("best.title").alias("title"), "url", null.cast("string").alias("page_type"),
-        null.cast("long").alias("section_id"), null.cast("string").alias("section_name"),
-    )
-
-
 def described_events(tables: dict[str, DataFrame]) -> DataFrame:
     """Every event row with the natural keys of what it points to, and whether it is linked to a sale."""
     rows = tables["fact_events"]

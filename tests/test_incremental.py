@@ -99,3 +99,13 @@ def test_a_new_loader_goes_on_where_the_last_one_ended(spark, small_dir):
     assert sorted(map(tuple, fact.select(*cols).collect()), key=str) == sorted(map(tuple, full.select(*cols).collect()), key=str)
     now = [r["sale_id"] for r in fact.select("sale_id").collect()]
     assert ids and ids <= set(now) and len(set(now)) == len(now)
+
+
+def test_lines_without_a_valid_date_are_kept_apart(spark, small_dir):
+    """Two made-up invalid dates, delivered one after the other."""
+    flat = spark.read.parquet(f"{small_dir}/shop_events_flat.parquet").where("event_name = 'purchase'")
+    loader = INC.IncrementalSales(spark)
+    first, second = (flat.withColumn("event_date", F.lit(day)) for day in ("2020113", "no day"))
+    lines = loader.load(first).count()
+    assert lines and loader.load(second).count() == 2 * lines
+    assert loader.load(first).count() == loader.fact().where("date_id IS NULL").count() == 2 * lines

@@ -70,10 +70,6 @@ def test_days_in_any_order_equal_a_full_build(spark, raw):
     rest = [*days[16:], *again]
     DailyWarehouse(spark, location).deliver(flatten_events(raw.where(F.col("event_date").isin(rest))))
     check(DailyWarehouse(spark, location), raw, days)
-
-
-def test_reports_read_the_refreshed_warehouse(spark, raw):
-    home = DailyWarehouse(spark).deliver(flatten_events(raw.where("event_date < '20201108'")))
-    sold = best_sellers(home.warehouse(), None)
-    want = home.tables()["fact_sales"].where("product_id IS NOT NULL").agg(F.sum("quantity")).first()[0]
-    assert sold.agg(F.sum("units_sold")).first()[0] == want
+    home = DailyWarehouse(spark, location)  # reports read the refreshed tables like built ones
+    sold = home.tables()["fact_sales"].where("product_id IS NOT NULL").agg(F.sum("quantity")).first()[0]
+    assert best_sellers(home.warehouse(), None).agg(F.sum("units_sold")).first()[0] == sold

@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 from cartwheel.operators import reports as R
@@ -75,7 +76,7 @@ def test_bought_together_counts_distinct_orders_by_name(spark):
 
 
 def test_bought_together_large_orders_without_pairs(spark):
-    # order L holds five products, so with max_small=2 it is handled through memberships
+    # order L holds all five products, the others two each
     sales, sid = [], 0
     for order, pids in {"o1": [1, 2], "o2": [1, 2], "o3": [2, 3], "o4": [3, 4], "L": [1, 2, 3, 4, 5]}.items():
         for pid in pids:
@@ -85,12 +86,25 @@ def test_bought_together_large_orders_without_pairs(spark):
     wh = make_warehouse(spark, fact_sales=sales, dim_product=products)
     exact = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 3).collect()}
     assert exact == {("a", "b"): 3, ("b", "c"): 2, ("c", "d"): 2}
-    fast = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 3, max_small=2).collect()}
-    assert fast == exact
-    everything = {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 50, max_small=2).collect()}
-    assert everything == {(r["product_a"], r["product_b"]): r["orders_together"] for r in R.bought_together(wh, 50).collect()}
 
 
+def test_bought_together_equals_all_pairs(spark):
+    """Made-up orders, a few of them with every product; several products share a name."""
+    draw = random.Random(8)
+    names = {p: f"n{p % 23}" for p in range(40)}
+    orders = {f"o{i}": set(draw.choices(range(40), weights=range(1, 41), k=draw.randint(1, 5))) for i in range(150)}
+    for huge in range(4):
+        wanted = {}
+        for held in orders.values():
+            for pair in {tuple(sorted((names[a], names[b]))) for a in held for b in held if a != b}:
+                wanted[pair] = wanted.get(pair, 0) + 1
+        lines = [(i, 20201101, p, 1, order, 5) for i, (order, p) in enumerate((o, p) for o, held in orders.items() for p in held)]
+        wh = make_warehouse(spark, dim_product=[product(p, name) for p, name in names.items()], fact_sales=[sale(*x) for x in lines])
+        for n in (3, 400):
+            got = [tuple(r) for r in R.bought_together(wh, n).collect()]
+            assert got == sorted(((*p, k) for p, k in wanted.items()), key=lambda r: (-r[2], r[0], r[1]))[:n]
+        orders[f"huge{huge}"] = set(range(40))
+
 def test_checkout_funnel_counts_users_per_step(spark):
     wh = make_warehouse(spark, dates=[20201102])
     rows = spark.createDataFrame(
