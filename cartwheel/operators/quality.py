@@ -43,6 +43,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], check: str, where=None) -
     )
 
 
+def duplicate_versions(products: DataFrame) -> DataFrame:
+    """Product versions that share SKU and start, and SKUs with several current versions, from one scan."""
+    whole = F.grouping("valid_from") == 0
+    rows = F.when(whole, F.count(F.lit(1))).otherwise(F.count_if("is_current"))
+    check = F.when(whole, "dim_product.sku_valid_from").otherwise("dim_product.current_sku")
+    found = products.groupingSets([["sku", "valid_from"], ["sku"]], "sku", "valid_from").agg(check.alias("check"), rows.alias("rows"))
+    keyed = F.col("sku").isNotNull() & ((F.col("check") == "dim_product.current_sku") | F.col("valid_from").isNotNull())
+    return found.where(keyed & (F.col("rows") > 1)).select("check", F.concat_ws("|", "sku", F.col("valid_from").cast("string")).alias("key_text"), "rows")
+
+
 def warehouse_duplicate_keys(wh: Warehouse) -> DataFrame:
     """Uniqueness of the flat event key, dimension natural keys and product versions."""
     checks = [
@@ -52,19 +62,11 @@ def warehouse_duplicate_keys(wh: Warehouse) -> DataFrame:
         duplicate_keys(wh.dim_device, list(DEVICE_ATTRS), "dim_device.attributes"),
         duplicate_keys(wh.dim_category, ["name"], "dim_category.name"),
         duplicate_keys(wh.dim_page, ["url"], "dim_page.url"),
-        duplicate_keys(wh.dim_product, ["sku", "valid_from"], "dim_product.sku_valid_from"),
-        duplicate_keys(wh.dim_product, ["sku"], "dim_product.current_sku", where=F.col("is_current")),
+        duplicate_versions(wh.dim_product),
     ]
     return reduce(DataFrame.unionByName, checks)
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str, reference: str) -> DataFrame:
-    """Non-null child key values with no parent row: (reference, value, rows)."""
-    values = child.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    missing = values.join(parent.select(F.col(parent_key).alias("value")), "value", "left_anti")
-    return missing.select(F.lit(reference).alias("reference"), F.col("value").cast("long"), F.col("rows").cast("long"))
-
-
 # (child table, column, parent table, parent column)
 FOREIGN_KEYS = (
     ("dim_product", "category_id", "dim_category", "category_id"),
@@ -80,10 +82,36 @@ FOREIGN_KEYS = (
 )
 
 
+def key_counts(child: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many rows hold each non-null value of each key column: (key, value, rows), from one scan of ``child``."""
+    name = F.coalesce(*(F.when(F.grouping(k) == 0, F.lit(k)) for k in keys)).alias("key")
+    value = F.coalesce(*(F.col(k).cast("long") for k in keys)).alias("value")
+    return child.groupingSets([[k] for k in keys], *keys).agg(name, value, F.count(F.lit(1)).alias("rows")).select("key", "value", "rows").where(F.col("value").isNotNull())
+
+
+def orphan_keys(tables: dict[str, DataFrame], foreign_keys: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+    """Non-null foreign-key values without a parent row: (reference, value, rows).
+
+    Each child table is read once for all its keys, and the distinct values of all references meet all
+    parents in one join.
+    """
+    counts = []
+    for child in dict.fromkeys(c for c, *_ in foreign_keys):
+        parents = {key: f"{parent}.{parent_key}" for c, key, parent, parent_key in foreign_keys if c == child}
+        parent = F.coalesce(*(F.when(F.col("key") == k, F.lit(p)) for k, p in parents.items()))
+        found = key_counts(tables[child], list(parents))
+        counts.append(found.select(F.concat(F.lit(f"{child}."), "key").alias("reference"), parent.alias("parent"), "value", "rows"))
+    known = [
+        tables[parent].select(F.lit(f"{parent}.{key}").alias("parent"), F.col(key).cast("long").alias("value"))
+        for parent, key in dict.fromkeys((p, k) for _, _, p, k in foreign_keys)
+    ]
+    values, ids = reduce(DataFrame.unionByName, counts), reduce(DataFrame.unionByName, known)
+    return values.join(ids, ["parent", "value"], "left_anti").select("reference", "value", "rows")
+
+
 def warehouse_orphan_keys(wh: Warehouse) -> DataFrame:
-    t = wh.tables()
-    parts = [orphan_keys(t[c], t[p], ck, pk, f"{c}.{ck}") for c, ck, p, pk in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    """All foreign-key values of the warehouse that point to no row."""
+    return orphan_keys(wh.tables())
 
 
 def required_fields(raw_columns: Sequence[str], wh: Warehouse) -> DataFrame:

@@ -399,6 +399,11 @@ def approx_weekly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.approx_weekly_visitors(read_table(spark, data_dir, "shop_events"))
 
 
+def active_browsers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browsers active by day, 7 and 28 days, from daily summaries stored first."""
+    return AP.active_browsers(stage_table(AP.daily_browsers(read_table(spark, data_dir, "shop_events")), "daily-browsers"))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers staging, warehouse and week relations for SQL and reports each one's rows."""
     wh = _wh(spark, data_dir)
