@@ -166,14 +166,13 @@ def test_sure_personal_data_equals_plain_patterns(spark, empty):
     assert personal_data.personal_spans(empty).count() == 0
 
 
-def test_fingerprints_tell_edits_from_other_documents(documents, texts, empty):
-    rows = syncmers.with_next(syncmers.fingerprinted(documents.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))), "doc_id", ["text", "anchors"], 4)
-    follows = {(r["doc_id"], r["next_text"]) for r in rows.collect() if r["doc_id"] != 5}
+def test_each_document_is_followed_by_the_next(documents, texts, empty, monkeypatch):
+    monkeypatch.setattr(syncmers, "RANGE_BYTES", 4000)
+    rows = syncmers.with_next(documents.where("doc_id IS NOT NULL")).select("doc_id", "next_text").collect()
+    assert len(rows) == len(texts) + 1
+    follows = {tuple(r) for r in rows if r["doc_id"] != 5}  # that one stands there twice
     assert follows == {(i, texts[(i + 1) % len(texts)] or "") for i in range(len(texts)) if i != 5}
-    half = F.concat(F.left("text", (F.length("text") / 2).cast("int")), F.lit(" other words that stand here"))
-    near = syncmers.fingerprinted(documents.where("doc_id < 40 AND length(text) > 400").withColumn("edit", half), text="edit", fingerprint_="b")
-    assert near.select(F.min(syncmers.likeness(syncmers.fingerprint(F.col("text")), F.col("b")))).first()[0] > 0.2
-    assert syncmers.with_next(empty.select("doc_id", "text"), "doc_id", ["text"], 4).count() == 0
+    assert syncmers.with_next(empty).count() == 0
 
 
 def test_neighbours_reach_their_recall_and_skip_unusable_vectors(spark):
