@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from heapq import heappop, heappush
 
 import numpy as np
 
@@ -19,6 +20,7 @@ class PairMerger:
     """
 
     def __init__(self, pairs: dict[tuple[int, int], int], inner: np.ndarray, last: np.ndarray) -> None:
+        self.pairs = pairs
         self.inner, self.last = inner.astype(np.int32), last.astype(np.int32)
         keys = np.array([left << 32 | right for left, right in pairs], np.int64)
         merged = np.fromiter(pairs.values(), np.int32, len(pairs))
@@ -105,25 +107,27 @@ class PairMerger:
             end += n
 
     def merge_long(self, string: bytes) -> np.ndarray:
-        """Ids of one long string: a round merges all places of the lowest pair where that equals one by one."""
+        """Ids of one long string: a queue gives the lowest pair, links between ids tell its new neighbours."""
         raw = np.frombuffer(string, np.uint8)
-        ids = self.inner[raw]
-        ids[-1] = self.last[raw[-1]]
-        while len(ids) > 1:
-            pairs = self.merged_ids(ids[:-1], ids[1:])
-            low = pairs.min()
-            if low == NONE:
-                break
-            at = np.flatnonzero(pairs == low)
-            run = np.maximum.accumulate(np.where(np.append(True, np.diff(at) > 1), np.arange(len(at)), 0))
-            at = at[(np.arange(len(at)) - run) % 2 == 0]  # of places that overlap, every second one from the left
-            for places in (at, at[:1]):
-                kept = np.ones(len(ids), bool)
-                kept[places + 1] = False
-                merged = ids.copy()
-                merged[places] = low
-                merged = merged[kept]
-                if len(places) == 1 or self.merged_ids(merged[:-1], merged[1:]).min(initial=NONE) >= low:
-                    break
-            ids = merged
-        return ids
+        start = self.inner[raw]
+        start[-1] = self.last[raw[-1]]
+        low = self.merged_ids(start[:-1], start[1:])
+        at = np.flatnonzero(low != NONE)
+        queue = np.sort(low[at].astype(np.int64) << 32 | at).tolist()  # a sorted list is a heap
+        ids, end = start.tolist(), len(start)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        gone = bytearray(end)
+        while queue:
+            merged, left = divmod(heappop(queue), 1 << 32)
+            right = after[left]
+            if gone[left] or right == end or self.pairs.get((ids[left], ids[right])) != merged:
+                continue  # an earlier merge took one of the two
+            ids[left], gone[right], after[left] = merged, 1, after[right]
+            if after[left] < end:
+                before[after[left]] = left
+            for first in (before[left], left):
+                if first >= 0 and after[first] < end:
+                    new = self.pairs.get((ids[first], ids[after[first]]))
+                    if new is not None:
+                        heappush(queue, new << 32 | first)
+        return np.array(ids, np.int32)[np.frombuffer(gone, np.uint8) == 0]
