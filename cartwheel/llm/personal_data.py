@@ -25,7 +25,7 @@ from cartwheel.sources.storage import stage_table
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9]++(?:[ -][0-9]++)*+",
+    "card": r"(?=(?:[0-9][ -]?){13}[0-9])[0-9]++(?:[ -][0-9]++)*+",  # shorter runs can't be cards
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 GENERATORS = {
@@ -36,6 +36,8 @@ GENERATORS = {
 #: Words that announce personal data, in the languages of the corpus.
 HINTS = r"(?i)\b(?:tel|phone|call|fax|mobile|card|visa|mail|contact|telefon|karte|carte|tarjeta|correo)\W*$"
 AROUND = 16
+#: Matches listed at once: adding to a list copies it, so long lists are put together from short ones.
+GROUP = 256
 FOLDS = 2
 
 
@@ -46,7 +48,9 @@ def found(text: Column, pattern: str, sign: str) -> Column:
     """
     def spans(both: Column) -> Column:
         gaps, values = both["gaps"], both["values"]
-        start = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
+        def listed_from(begin: Column, some: Column) -> Column:
+            start = F.struct(begin.alias("end"), F.array().cast(SPANS).alias("spans"))
+            return F.aggregate(some, start, step)
 
         def step(state: Column, pair: Column) -> Column:
             begin = state["end"] + F.length(pair["gap"])
@@ -54,8 +58,14 @@ def found(text: Column, pattern: str, sign: str) -> Column:
             span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(AROUND)).alias("before"), F.left(pair["next"], F.lit(1)).alias("after"))
             return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+        def join(state: Column, some: Column) -> Column:
+            return let(listed_from(state["end"], some), lambda new: F.struct(new["end"].alias("end"), F.concat(state["groups"], F.array(new["spans"])).alias("groups")))
+
         rows = F.transform(values, lambda v, i: F.struct(v.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next")))
-        return F.aggregate(rows, start, step, lambda state: state["spans"])
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(GROUP))
+        groups = let(rows, lambda r: F.transform(firsts, lambda first: F.slice(r, first, F.lit(GROUP))))
+        none = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPANS}>").alias("groups"))
+        return F.aggregate(groups, none, join, lambda state: F.flatten(state["groups"]))
 
     both = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
     return F.when(text.rlike(sign), let(both, spans)).otherwise(F.array().cast(SPANS))
