@@ -21,17 +21,21 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.calendar import date_id, day_from_date_id, report_week, report_year
 from cartwheel.functions.numeric import pct
-from cartwheel.operators.joins import link_next_purchase
+from cartwheel.operators.joins import link_in_window
 from cartwheel.operators.reports import _abandonment
 from cartwheel.operators.staging import explode_items, stage_events
 from cartwheel.sources.storage import replace_table
 
 
-def flat_event_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Flat events arriving as Parquet files in ``landing``, oldest file first."""
+def flat_event_stream(spark: SparkSession, landing: str, schema: T.StructType, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Flat events arriving as Parquet files in ``landing``, oldest file first.
+
+    A micro-batch takes all waiting files up to ``bytes_per_batch``, and one file at least. Every batch revises the
+    published result, so their number follows the amount of data, not the number of files it comes in.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .parquet(landing)
     )
@@ -72,11 +76,12 @@ class StateStore:
             ids.append(int(folder.split("-", 1)[1]))
         return sorted(ids)
 
-    def put(self, name: str, batch_id: int, df: DataFrame) -> None:
+    def put(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """Store a batch's state rows and return them read back, until the batch is folded."""
         bases = self._bases(name)
         if bases and batch_id <= bases[-1]:
-            return  # a replay of a batch already folded into the base
-        df.write.mode("overwrite").parquet(f"{self.location}/state/{name}/batch_id={batch_id}")
+            return df  # a replay of a batch already folded into the base
+        return replace_table(df, f"{self.location}/state/{name}/batch_id={batch_id}")
 
     def get(self, name: str, schema: T.StructType) -> DataFrame:
         """All state rows of ``name``: the newest base plus every batch folder after it."""

@@ -3,7 +3,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from cartwheel.sources.storage import shared_root
-from cartwheel.streaming.maintain import DAILY_STATE, StateStore, _sum_daily, daily_sales_from_state
+from cartwheel.streaming.maintain import DAILY_STATE, StateStore, _sum_daily, daily_sales_from_state, flat_event_stream, run_stream
 
 
 def _rows(spark, *rows):
@@ -31,3 +31,12 @@ def test_compaction_and_replays_never_double_count(spark):
     store.put("sales", 2, batches[2])
     again = daily_sales_from_state(store.get("sales", DAILY_STATE)).filter(F.col("date_id") == 20201102).first()
     assert again["lines"] == 3
+
+
+def test_one_batch_takes_many_small_files(spark):
+    run = f"{shared_root(spark)}/stream-test-{uuid.uuid4().hex}"
+    spark.range(40).repartition(5).write.parquet(f"{run}/landing")
+    rows = []
+    stream = flat_event_stream(spark, f"{run}/landing", spark.range(0).schema)
+    run_stream(stream, lambda batch, batch_id: rows.append(batch.count()), f"{run}/checkpoint")
+    assert rows == [40]
