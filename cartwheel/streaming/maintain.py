@@ -199,11 +199,10 @@ def stream_daily_sales(stream: DataFrame, location: str, checkpoint: str, *, com
     store = StateStore(stream.sparkSession, location, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = daily_sales_state(batch)
-        store.put("sales", batch_id, state)
-        store.compact("sales", DAILY_STATE, _sum_daily, batch_id)
+        state = store.put("sales", batch_id, daily_sales_state(batch))
         # only the days this batch touched are recomputed and rewritten
         days = [r[0] for r in state.select("date_id").distinct().collect()]
+        store.compact("sales", DAILY_STATE, _sum_daily, batch_id)
         if not days:
             return
         touched = F.col("date_id").isin([d for d in days if d is not None])
@@ -339,7 +338,7 @@ def weekly_abandonment_from_state(checkouts: DataFrame, purchases: DataFrame, pr
         .groupBy("user_pseudo_id", "item_id", "event_timestamp")
         .agg(F.lit(0).cast("long").alias("sale_id"))
     )
-    linked = link_next_purchase(checkouts, cands)
+    linked = link_in_window(checkouts, cands)  # checkouts are few enough to be shuffled whole, batch after batch
     exact = sale_keys.withColumn("_exact", F.lit(True))
     rows = linked.join(
         exact, (linked["transaction_id"] == exact["order_id"]) & (linked["item_id"] == exact["sku"]), "left"
