@@ -122,3 +122,11 @@ def test_widest_types():
 def test_types_of_text_columns(spark):
     row = spark.createDataFrame([("12.0", "x", "1e3")], "stream_id string, event_timestamp string, user_ltv_revenue string")
     assert tuple(apply_types(row).first()) == (12, None, 1000.0)
+
+
+def test_rows_of_a_day_are_brought_together_before_shards_are_written(spark):
+    path = new_table_path(spark, "shards")
+    days = F.concat(F.lit("2020110"), (F.col("id") % 3 + 1).cast("string"))
+    events = spark.range(0, 300, 1, 4).select(days.alias("event_date"), F.col("id").cast("string").alias("user_pseudo_id"))
+    export_daily_shards(events, path)
+    assert len(spark.read.parquet(path).inputFiles()) == 3  # not one file for each day and task
