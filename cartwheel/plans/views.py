@@ -67,7 +67,7 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     store every report; returns (report, rows) read from the stored reports."""
     raw = read_table(spark, data_dir, "shop_events")
     flat = read_table(spark, data_dir, "shop_events_flat")
-    combined = FL.flatten_events(spread_small_input(raw)).unionByName(flat)
+    combined = FL.flatten_events(spread_small_input(raw)).unionByName(spread_small_input(flat))
     wh = build_warehouse(combined)
     register_views(warehouse_views(wh))
     reports = all_reports(wh)

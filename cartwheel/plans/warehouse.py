@@ -65,7 +65,7 @@ def build_warehouse(flat: DataFrame, location: str | None = None) -> Warehouse:
     def store(df: DataFrame, name: str) -> DataFrame:
         return replace_table(df, f"{location}/{name}")
 
-    stg_events = store(stage_events(spread_small_input(flat)), "stg_events")
+    stg_events = store(stage_events(flat), "stg_events")
     remaps: dict[str, DataFrame | None] = {}
 
     def store_dim(dim: DataFrame, name: str, keys: list[str], id_name: str) -> DataFrame:
@@ -165,6 +165,6 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
     with _BUILD_LOCK:
         wh = _BUILDS.get(key)
         if wh is None or not _still_stored(spark, wh):
-            wh = build_warehouse(read_table(spark, data_dir, "shop_events_flat"))
+            wh = build_warehouse(spread_small_input(read_table(spark, data_dir, "shop_events_flat")))
             _BUILDS[key] = wh
     return wh
