@@ -251,6 +251,11 @@ def conversion_state(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def weekly_conversion_from_state(first: DataFrame, activity: DataFrame) -> DataFrame:
+    """Weekly visitors, buyers and conversion from accumulated state.
+
+    Every batch joins all users seen so far with their place, so both sides are shuffled: a broadcast would send
+    every user through the driver, batch after batch.
+    """
     place = first.groupBy("user_pseudo_id").agg(F.min("first").alias("first")).select(
         "user_pseudo_id", F.col("first.country").alias("country")
     )
@@ -260,7 +265,7 @@ def weekly_conversion_from_state(first: DataFrame, activity: DataFrame) -> DataF
     )
     per_user = act.groupBy("year", "week", "user_pseudo_id").agg(
         F.max("visited").alias("visited"), F.max("bought").alias("bought")
-    ).join(place, "user_pseudo_id", "left")
+    ).join(place.hint("merge"), "user_pseudo_id", "left")
     g = per_user.groupBy("year", "week").agg(
         F.count(F.when(F.col("visited") & F.col("country").isNotNull(), F.lit(1))).alias("visitors"),
         F.count(F.when(F.col("bought"), F.lit(1))).alias("buyers"),

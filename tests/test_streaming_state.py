@@ -3,7 +3,17 @@ import uuid
 from pyspark.sql import functions as F
 
 from cartwheel.sources.storage import shared_root
-from cartwheel.streaming.maintain import DAILY_STATE, StateStore, _sum_daily, daily_sales_from_state, flat_event_stream, run_stream
+from cartwheel.streaming.maintain import (
+    ACTIVITY,
+    DAILY_STATE,
+    FIRST_PLACE,
+    StateStore,
+    _sum_daily,
+    daily_sales_from_state,
+    flat_event_stream,
+    run_stream,
+    weekly_conversion_from_state,
+)
 
 
 def _rows(spark, *rows):
@@ -40,3 +50,11 @@ def test_one_batch_takes_many_small_files(spark):
     stream = flat_event_stream(spark, f"{run}/landing", spark.range(0).schema)
     run_stream(stream, lambda batch, batch_id: rows.append(batch.count()), f"{run}/checkpoint")
     assert rows == [40]
+
+
+def test_weekly_conversion_sends_no_users_through_the_driver(spark):
+    first = spark.createDataFrame([("a", (2, "page_view", "Peru")), ("a", (1, "page_view", "Chile")), ("b", (1, "page_view", None))], FIRST_PLACE)
+    activity = spark.createDataFrame([(20201103, "a", True, False), (20201104, "a", True, True), (20201103, "b", True, True)], ACTIVITY)
+    result = weekly_conversion_from_state(first, activity)
+    assert [(r["visitors"], r["buyers"]) for r in result.collect()] == [(1, 2)]
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
