@@ -4,6 +4,9 @@ A delivery changes more than its own days: the place of a user first seen earlie
 frequent title, the price versions of its products, and through them the sales lines and the sale links of
 events on other days. Each delivery works out which stored rows it affects and rewrites those days alone, so the
 tables always equal a build over all days delivered so far, in whatever order and however often they came.
+
+Event rows that carry an order id are stored apart from the others. A placeholder such as "(not set)" stands for an
+order on nearly every day, so each delivery changes such rows on all days; the far more numerous others stay as they are.
 """
 
 from __future__ import annotations
@@ -88,7 +91,10 @@ class DailyWarehouse:
         if not self.state.number:
             raise ValueError("nothing delivered yet")
         whole = {name: self.table(name) for name in ("dim_date", "dim_user", "dim_device", "dim_category", "dim_product", "dim_page")}
-        return whole | {"fact_sales": self.by_day("fact_sales").select(*SALES_COLUMNS), "fact_events": self.by_day("fact_events").select(*EVENT_COLUMNS)}
+        events = self.by_day("fact_events").select(*EVENT_COLUMNS)
+        if "order_events" in self.state.schemas:
+            events = events.unionByName(self.by_day("order_events").select(*EVENT_COLUMNS))
+        return whole | {"fact_sales": self.by_day("fact_sales").select(*SALES_COLUMNS), "fact_events": events}
 
     def warehouse(self) -> Warehouse:
         """The stored tables in the form that reports read; the staged events stand for the flat ones."""
@@ -150,8 +156,8 @@ class _Delivery:
     def now(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         return self.home.by_day(name, days, self.new)
 
-    def before(self, name: str, days: Sequence[str]) -> DataFrame:
-        """Rows that days held before this delivery; none for days that are new."""
+    def before(self, name: str, days: Sequence[str] | None) -> DataFrame:
+        """Rows that these days (None: all) held before this delivery; none for days that are new."""
         rows = self.home.by_day(name, days, self.old)
         return self.now(name, []) if rows is None else rows
 
@@ -179,8 +185,9 @@ class _Delivery:
         ids = IdResolver(dims, {name: self.other_ids(name) for name in ("dim_user", "dim_device", "dim_page") if dims[name] is not None})
         lines = self.sales(items, dims, ids)
         if not self.home.sales_only:
-            touched = self.touched_days(versions, lines)
-            self.events(sorted({*self.days, *touched}), dims, ids)
+            touched, with_orders = self.touched_days(versions, lines)
+            self.events("fact_events", "transaction_id IS NULL", sorted({*self.days, *touched}), dims, ids)
+            self.events("order_events", "transaction_id IS NOT NULL", sorted({*self.days, *touched, *with_orders}), dims, ids)
 
     # ---------------------------------------------------------------- dimensions
 
@@ -258,7 +265,8 @@ class _Delivery:
     def sales(self, items: DataFrame, dims: dict[str, DataFrame], ids: IdResolver) -> DataFrame:
         """Write the delivered days' sales lines, and those of other days whose product has another current version.
 
-        A line delivered again keeps its id. Returns the (order_id, sku) pairs whose lines changed.
+        A line delivered again keeps its id. Returns the (order_id, sku) pairs whose lines changed, and whether their
+        first line, the one that earlier events are linked to, is another one (``relinked``).
         """
         sold = items.where("event_name = 'purchase' AND transaction_id IS NOT NULL")
         sold = sold.withColumn("line", key_text(*(F.col(c) for c in ("user_pseudo_id", "event_timestamp", "transaction_id", "pos"))))
@@ -289,34 +297,47 @@ class _Delivery:
 
         now, then = linkable(self.now("fact_sales", rewritten)), linkable(self.before("fact_sales", rewritten))
         changed = now.exceptAll(then).unionByName(then.exceptAll(now))
-        return self.store(changed.select("order_id", "sku").distinct(), "changed_lines")
+        changed, pair = changed.select("order_id", "sku").distinct(), ["order_id", "sku"]
+        for rows, first in ((self.now("fact_sales"), "_now"), (self.before("fact_sales", None), "_then")):
+            changed = changed.join(linkable(rows).groupBy(*pair).agg(F.min("sale_id").alias(first)), pair, "left")
+        return self.store(changed.select(*pair, (~F.col("_now").eqNullSafe(F.col("_then"))).alias("relinked")), "changed_lines")
+
+    def touched_days(self, versions: DataFrame, lines: DataFrame) -> tuple[set[str], set[str]]:
+        """Other days that hold an event whose product version or sale link this delivery may have changed.
 
-    def touched_days(self, versions: DataFrame, lines: DataFrame) -> set[str]:
-        """Other days that hold an event whose product version or sale link this delivery may have changed."""
+        The second set are days where only events that carry an order id may be concerned.
+        """
         others = [d for d in self.new.days["stg_items"] if d not in self.days]
         if not others:
-            return set()
+            return set(), set()
+        if "order_events" not in self.old.schemas:  # stored when all event rows were kept together
+            return set(others), set()
         rows = self.now("stg_items", others)
         pair = (F.col("transaction_id") == F.col("order_id")) & (F.col("item_id") == F.col("sku"))
-        bought = self.now("stg_items").unionByName(self.before("stg_items", self.replaced)).where("event_name = 'purchase' AND transaction_id IS NOT NULL")
-        bought = bought.join(lines, pair, "left_semi").where("user_pseudo_id IS NOT NULL")
+        delivered = self.now("stg_items", self.days).unionByName(self.before("stg_items", self.replaced))
+        bought = delivered.join(lines, pair, "left_semi").unionByName(rows.join(lines.where("relinked"), pair, "left_semi"))
+        bought = bought.where("event_name = 'purchase' AND user_pseudo_id IS NOT NULL")
         bought = bought.select(F.col("user_pseudo_id").alias("user"), F.col("item_id").alias("sku"), F.col("event_timestamp").alias("to_us")).distinct()
         bought = self.store(bought.withColumn("from_us", F.col("to_us") - WEEK_MICROS), "changed_purchases")
-        found = [rows.where("transaction_id IS NOT NULL").join(lines, pair, "left_semi")]
+        found = []
         for spans, same in ((versions, F.lit(True)), (bought, F.col("user_pseudo_id") == F.col("user"))):
             low, high = spans.agg(F.min("from_us"), F.max("to_us")).first()
             if low is not None:  # the bounds spare the files of days that lie outside them
                 inside = F.col("event_timestamp").between(F.col("from_us"), F.col("to_us"))
                 near = rows.where(F.col("event_timestamp").between(low, high))
                 found.append(near.join(spans, same & (F.col("item_id") == F.col("sku")) & inside, "left_semi"))
-        return {r[0] for part in found for r in part.select("event_date").distinct().collect()}
 
-    def events(self, days: list[str], dims: dict[str, DataFrame], ids: IdResolver) -> None:
-        """Write the event rows of these days, linked to the purchases of all days."""
+        def days(part: DataFrame) -> set[str]:
+            return {r[0] for r in part.select("event_date").distinct().collect()}
+
+        return set().union(*map(days, found)), days(rows.where("transaction_id IS NOT NULL").join(lines, pair, "left_semi"))
+
+    def events(self, name: str, which: str, days: list[str], dims: dict[str, DataFrame], ids: IdResolver) -> None:
+        """Write the event rows of these days for ``which`` item rows, linked to the purchases of all days."""
         bought = self.now("stg_items").where("event_name = 'purchase'")
-        rows = event_rows(self.now("stg_items", days), dims, self.now("fact_sales"), ids, purchases=bought, keep=("event_date",))
+        rows = event_rows(self.now("stg_items", days).where(which), dims, self.now("fact_sales"), ids, purchases=bought, keep=("event_date",))
         rows = rows.withColumn("event_id", F.lit(self.new.next_id) + F.monotonically_increasing_id())
-        written = self.store_days(rows.select(*EVENT_COLUMNS, "event_date"), "fact_events", days)
+        written = self.store_days(rows.select(*EVENT_COLUMNS, "event_date"), name, days)
         top = written.agg(F.max("event_id")).first()[0]
         self.new = replace(self.new, next_id=self.new.next_id if top is None else top + 1)
 

@@ -73,3 +73,26 @@ def test_days_in_any_order_equal_a_full_build(spark, raw):
     home = DailyWarehouse(spark, location)  # reports read the refreshed tables like built ones
     sold = home.tables()["fact_sales"].where("product_id IS NOT NULL").agg(F.sum("quantity")).first()[0]
     assert best_sellers(home.warehouse(), None).agg(F.sum("units_sold")).first()[0] == sold
+
+
+def test_placeholder_orders_leave_other_events_of_earlier_days_alone(spark, small_dir):
+    """Purchases of one placeholder order id match on all days; views of weeks ago are not written again for that."""
+    schema = spark.read.parquet(f"{small_dir}/shop_events_flat.parquet").schema
+    items = '[{"item_id": "lamp", "item_name": "Lamp", "price": 5.0, "quantity": 1}]'
+
+    def day(date, second, *events):
+        return spark.createDataFrame(
+            [
+                {"event_date": date, "event_timestamp": (second + i) * 1_000_000, "event_name": name, "user_pseudo_id": user,
+                 "items": items, "transaction_id": order, "stream_id": 1, "event_bundle_sequence_id": i}
+                for i, (name, user, order) in enumerate(events)
+            ],
+            schema,
+        )
+
+    home = DailyWarehouse(spark).deliver(day("20201101", 1604188800, ("view_item", "ann", None), ("purchase", "ann", "(not set)")))
+    written = home.state.days["fact_events"]["20201101"]
+    home.deliver(day("20201120", 1605830400, ("purchase", "bob", "(not set)")))
+    assert home.state.days["fact_events"]["20201101"] == written
+    got = [(r["date_id"], r["event_type"], r["sale_id"] is not None) for r in home.tables()["fact_events"].collect()]
+    assert sorted(got) == [(20201101, "purchase", True)] * 2 + [(20201101, "view_item", True)] + [(20201120, "purchase", True)] * 2
